@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 
 def round_ratio(numerator: Column, denominator: Column, scale: int,
-                result_type: str) -> Column:
+                result_type: str, denominator_scale: int = 0) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``scale`` digits.
 
     ``numerator`` may be an integer or a decimal whose scale is at most
-    ``scale``; ``denominator`` must be an integer count. NULL when either
-    side is NULL or the denominator is 0.
+    ``scale``; ``denominator`` is an integer, or a decimal with at most
+    ``denominator_scale`` digits after the point. NULL when either side is
+    NULL or the denominator is 0.
     """
     big = "decimal(38,0)"
-    n = (numerator.cast("decimal(38,%d)" % scale) * F.lit(10 ** scale)).cast(big)
-    d = denominator.cast(big)
+    shift = scale + denominator_scale
+    n = (numerator.cast("decimal(38,%d)" % scale) * F.lit(10 ** shift)).cast(big)
+    d = (denominator.cast("decimal(38,%d)" % denominator_scale)
+         * F.lit(10 ** denominator_scale)).cast(big)
     safe_d = F.when(d != 0, d)
     r = n % safe_d
     q = ((n - r) / safe_d).cast(big)

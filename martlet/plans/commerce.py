@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.functions.dates import build_calendar
-from martlet.operators import kpis
+from martlet.operators import activity, baskets, customers, kpis, quality, ranking, sales, sketches
+from martlet.operators.orders import latest_versions
 from martlet.sources.tables import read_table
 
 REPORT_END = dt.date(2025, 12, 31)
@@ -78,3 +79,162 @@ def customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Export feed vw_customer_metrics."""
     return kpis.customer_metrics(read_table(spark, folder, "fact_order"),
                                  read_table(spark, folder, "dim_customer"))
+
+
+# ---------------------------------------------------------------- quality
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The four order data-quality counts."""
+    return quality.quality_report(read_table(spark, folder, "fact_order"),
+                                  read_table(spark, folder, "fact_order_item"))
+
+
+def order_subtotal_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders whose subtotal disagrees with the sum of their line totals."""
+    return quality.order_subtotal_mismatch(latest_versions(read_table(spark, folder, "fact_order")),
+                                           read_table(spark, folder, "fact_order_item"))
+
+
+# ---------------------------------------------------------------- sales
+
+def kpi_daily_filled(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """Daily order KPIs for every calendar day, zeros on days without orders."""
+    return sales.kpi_daily_filled(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
+
+
+def monthly_revenue_growth(spark: SparkSession, folder: str, end=REPORT_END,
+                           days: int = REPORT_DAYS) -> DataFrame:
+    """Month-over-month revenue growth."""
+    return sales.monthly_revenue_growth(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
+
+
+def running_revenue_ytd(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """Daily revenue with its running year-to-date total."""
+    return sales.running_revenue_ytd(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
+
+
+def kpi_monthly_current_orders(spark: SparkSession, folder: str, end=REPORT_END,
+                               days: int = REPORT_DAYS) -> DataFrame:
+    """Monthly order KPIs over the latest version of each order."""
+    return sales.kpi_monthly_current_orders(read_table(spark, folder, "fact_order"),
+                                            calendar(spark, end, days))
+
+
+def status_mix_monthly(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """Current orders per month and normalised status."""
+    return sales.status_mix_monthly(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
+
+
+def top_customers_per_month(spark: SparkSession, folder: str, end=REPORT_END,
+                            days: int = REPORT_DAYS, k: int = 10) -> DataFrame:
+    """The ten biggest-spending customers of each month."""
+    return sales.top_customers_per_month(read_table(spark, folder, "fact_order"),
+                                         calendar(spark, end, days), k)
+
+
+def new_vs_returning_buyers(spark: SparkSession, folder: str, end=REPORT_END,
+                            days: int = REPORT_DAYS) -> DataFrame:
+    """Per month: first-time and returning buyers."""
+    return sales.new_vs_returning_buyers(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
+
+
+def order_cohort_retention(spark: SparkSession, folder: str, end=REPORT_END,
+                           days: int = REPORT_DAYS) -> DataFrame:
+    """Monthly first-purchase cohorts and their repeat buyers."""
+    return sales.order_cohort_retention(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
+
+
+def login_buy_overlap_monthly(spark: SparkSession, folder: str, end=REPORT_END,
+                              days: int = REPORT_DAYS) -> DataFrame:
+    """Of the customers who logged in each month, how many also bought."""
+    return sales.login_buy_overlap_monthly(read_table(spark, folder, "fact_login"),
+                                           read_table(spark, folder, "fact_order"),
+                                           calendar(spark, end, days))
+
+
+def category_revenue_rollup(spark: SparkSession, folder: str, end=REPORT_END,
+                            days: int = REPORT_DAYS) -> DataFrame:
+    """Line revenue and units by category and month, with subtotals and a total."""
+    return sales.category_revenue_rollup(read_table(spark, folder, "fact_order_item"),
+                                         read_table(spark, folder, "fact_order"),
+                                         read_table(spark, folder, "dim_product"),
+                                         calendar(spark, end, days))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str, end=REPORT_END,
+                                 days: int = REPORT_DAYS) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals per month."""
+    return sketches.order_value_quantiles(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
+
+
+# ---------------------------------------------------------------- activity
+
+def daily_active_users(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """Exact daily active users."""
+    return activity.daily_active_users(read_table(spark, folder, "fact_login"), calendar(spark, end, days))
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str, end=REPORT_END,
+                              days: int = REPORT_DAYS) -> DataFrame:
+    """Approximate daily active users (HyperLogLog++)."""
+    return activity.approx_daily_active_users(read_table(spark, folder, "fact_login"),
+                                              calendar(spark, end, days))
+
+
+def approx_mau_monthly(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """Approximate monthly active users (HyperLogLog++)."""
+    return activity.approx_mau_monthly(read_table(spark, folder, "fact_login"), calendar(spark, end, days))
+
+
+def rolling_28d_active_users(spark: SparkSession, folder: str, end=REPORT_END,
+                             days: int = REPORT_DAYS) -> DataFrame:
+    """Distinct customers active in the 28 days ending on each calendar day."""
+    return activity.rolling_active_users(read_table(spark, folder, "fact_login"),
+                                         calendar(spark, end, days), 28)
+
+
+def login_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Login counts by weekday and hour."""
+    return activity.login_heatmap(read_table(spark, folder, "fact_login"))
+
+
+def login_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Login sessions split by more than thirty minutes of inactivity."""
+    return activity.login_sessions(read_table(spark, folder, "fact_login"), gap_minutes)
+
+
+# ---------------------------------------------------------------- customers and baskets
+
+def customer_rfm_scores(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """Recency, frequency and monetary scores 1..5 per known customer who ordered."""
+    return customers.customer_rfm_scores(read_table(spark, folder, "fact_order"),
+                                         read_table(spark, folder, "dim_customer"),
+                                         calendar(spark, end, days), end)
+
+
+def surrogate_customer_keys(spark: SparkSession, folder: str, existing_max: int = 0) -> DataFrame:
+    """Dense surrogate keys after ``existing_max``, in customer_id order."""
+    from pyspark.sql import functions as F
+    dims = read_table(spark, folder, "dim_customer").select("customer_id")
+    return ranking.surrogate_keys(dims, "customer_key", [F.col("customer_id").asc()], existing_max) \
+        .select("customer_id", "customer_key")
+
+
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records that probably belong to one person."""
+    return customers.customer_identity_groups(read_table(spark, folder, "dim_customer"))
+
+
+def product_pairs(spark: SparkSession, folder: str, min_orders: int = 5) -> DataFrame:
+    """Product pairs bought together in at least five orders."""
+    return baskets.product_pairs(read_table(spark, folder, "fact_order_item"), min_orders)
+
+
+def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = 0.002) -> DataFrame:
+    """Product sets in at least 0.2% of orders."""
+    return baskets.frequent_itemsets(read_table(spark, folder, "fact_order_item"), min_support)
+
+
+def heavy_hitter_products(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Products on at least 1% of all order lines."""
+    return baskets.heavy_hitter_products(read_table(spark, folder, "fact_order_item"), share)
