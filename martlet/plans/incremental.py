@@ -41,7 +41,13 @@ def _overwrite_partitions(ns: Namespace, df: DataFrame, table: str, purpose: str
     staging = work_dir(ns.spark, purpose)
     df.write.mode("overwrite").parquet(staging)
     staged = ns.spark.read.parquet(staging).select(*ns.table(table).columns)
-    staged.write.option("partitionOverwriteMode", "dynamic").insertInto(ns.qualified(table), overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = ns.spark.conf.get(key, "static")
+    ns.spark.conf.set(key, "dynamic")
+    try:
+        staged.write.insertInto(ns.qualified(table), overwrite=True)
+    finally:
+        ns.spark.conf.set(key, before)
 
 
 # ---------------------------------------------------------------- current orders

@@ -28,9 +28,15 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     """Store one micro-batch's output under ``epoch=<id>``, replacing an earlier attempt of it."""
-    (df.withColumn("epoch", F.lit(int(epoch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch").parquet(path))
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        (df.withColumn("epoch", F.lit(int(epoch_id)))
+         .write.mode("overwrite").partitionBy("epoch").parquet(path))
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:

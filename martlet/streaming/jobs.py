@@ -168,16 +168,16 @@ def stream_login_dedup(spark: SparkSession, landing: str, state: str) -> DataFra
 
     Events equal in every column (NULL equal to NULL) are one event. Each
     micro-batch is de-duplicated and anti-joined against the stored events of
-    the same ingestion days, so the table never holds an event twice, even
+    the same ingestion months, so the table never holds an event twice, even
     when a micro-batch is replayed.
     """
     clean = os.path.join(state, "clean_logins")
     cols = ["customer_id", "date_key", "login_ts", "channel", "ingested_at"]
 
     def sink(df: DataFrame, epoch: int) -> None:
-        batch = df.withColumn("ingest_date", F.to_date("ingested_at"))
-        new = _new_rows(spark, batch, clean, cols, "ingest_date").checkpoint(eager=True)
-        new.write.mode("append").partitionBy("ingest_date").parquet(clean)
+        batch = df.withColumn("ingest_month", F.date_format("ingested_at", "yyyyMM").cast("int"))
+        new = _new_rows(spark, batch, clean, cols, "ingest_month").checkpoint(eager=True)
+        new.write.mode("append").partitionBy("ingest_month").parquet(clean)
 
     run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA).writeStream.foreachBatch(sink),
                         _ckpt(state, "login_dedup"))
@@ -234,17 +234,18 @@ def stream_hourly_logins(spark: SparkSession, landing: str, state: str) -> DataF
 
     Per micro-batch: login counts per hour go to the batch's epoch partition,
     and (hour, customer) pairs not stored before are appended, pruned by the
-    hour's day. No row is ever dropped for lateness.
+    hour's month. No row is ever dropped for lateness.
     """
     counts = os.path.join(state, "hour_counts")
     pairs = os.path.join(state, "hour_customers")
 
     def sink(df: DataFrame, epoch: int) -> None:
         rows = df.select(F.date_trunc("hour", "login_ts").cast("timestamp_ntz").alias("window_start"),
-                         "customer_id").withColumn("day", F.to_date("window_start")).persist()
+                         "customer_id") \
+            .withColumn("month_key", F.date_format("window_start", "yyyyMM").cast("int")).persist()
         write_epoch(rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("logins")), counts, epoch)
-        new = _new_rows(spark, rows, pairs, ["window_start", "customer_id"], "day").checkpoint(eager=True)
-        new.write.mode("append").partitionBy("day").parquet(pairs)
+        new = _new_rows(spark, rows, pairs, ["window_start", "customer_id"], "month_key").checkpoint(eager=True)
+        new.write.mode("append").partitionBy("month_key").parquet(pairs)
         rows.unpersist()
 
     run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA).writeStream.foreachBatch(sink),
