@@ -59,7 +59,7 @@ def build_calendar(spark: SparkSession, end=None, days: int = 400) -> DataFrame:
     last = _as_date(end) if end is not None else dt.date.today()
     first, _ = calendar_span(last, days)
     d = F.date_add(F.lit(first), F.col("id").cast("int"))
-    return (spark.range(0, days, 1, numPartitions=1)
+    cal = (spark.range(0, days, 1, numPartitions=1)
             .select(d.alias("date_value"))
             .select(
                 date_key_of("date_value").alias("date_key"),
@@ -71,6 +71,27 @@ def build_calendar(spark: SparkSession, end=None, days: int = 400) -> DataFrame:
                 day_of_week_monday1("date_value").alias("day_of_week"),
                 F.date_format("date_value", "EEEE").alias("day_name"),
             ))
+    cal.key_bounds = (key_of_date_literal(first), key_of_date_literal(last))
+    return cal
+
+
+def calendar_key_bounds(calendar: DataFrame) -> tuple[int, int]:
+    """Smallest and largest day key of a calendar (known without a job for built calendars)."""
+    bounds = getattr(calendar, "key_bounds", None)
+    if bounds is None:
+        row = calendar.agg(F.min("date_key"), F.max("date_key")).first()
+        bounds = (int(row[0]), int(row[1]))
+    return bounds
+
+
+def within_calendar(df: DataFrame, calendar: DataFrame, key: str = "date_key") -> DataFrame:
+    """Keep rows whose day key lies in the calendar's key range.
+
+    Redundant with the calendar join, but a plain range predicate reaches
+    the Parquet scan, where row groups outside the span are skipped.
+    """
+    lo, hi = calendar_key_bounds(calendar)
+    return df.where(F.col(key).between(lo, hi))
 
 
 def month_calendar(calendar: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.functions.dates import within_calendar
 from martlet.functions.numbers import exact_mean, round_ratio
 from martlet.functions.text import strip_text
 
@@ -44,7 +45,7 @@ def kpi_daily(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     and ``aov`` is their mean rounded half away from zero to 6 decimals, so
     ``aov`` is not always ``revenue / orders``.
     """
-    per_day = _daily_order_partials(orders).join(
+    per_day = _daily_order_partials(within_calendar(orders, calendar)).join(
         _cal(calendar, "date_value", "year", "month", "month_name"), "date_key")
     return per_day.select(
         "date_value", "year", "month", "month_name",
@@ -55,7 +56,7 @@ def kpi_daily(orders: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _monthly_order_measures(orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    per_day = _daily_order_partials(orders).join(
+    per_day = _daily_order_partials(within_calendar(orders, calendar)).join(
         _cal(calendar, "year", "month", "month_name"), "date_key")
     return per_day.groupBy("year", "month", "month_name").agg(
         F.sum("orders").alias("orders"),
@@ -136,7 +137,7 @@ def customer_value(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _logins_with_month(logins: DataFrame, calendar: DataFrame) -> DataFrame:
-    return logins.select("customer_id", "date_key").join(
+    return within_calendar(logins.select("customer_id", "date_key"), calendar).join(
         _cal(calendar, "year", "month", "month_name"), "date_key")
 
 
@@ -169,7 +170,7 @@ def login_to_buy_monthly(logins: DataFrame, orders: DataFrame,
     """
     logged = (_logins_with_month(logins, calendar).groupBy("year", "month")
               .agg(F.countDistinct("customer_id").alias("users_logged_in")))
-    buyers = (orders.select("customer_id", "date_key")
+    buyers = (within_calendar(orders.select("customer_id", "date_key"), calendar)
               .join(_cal(calendar, "year", "month"), "date_key")
               .groupBy("year", "month")
               .agg(F.countDistinct("customer_id").alias("buyers")))

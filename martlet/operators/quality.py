@@ -66,6 +66,23 @@ def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     return nulls.unionByName(unmatched).agg(F.sum("n").cast("bigint").alias("orphan_items"))
 
 
+def bad_total_rows(orders: DataFrame, tol: Decimal = TOLERANCE) -> DataFrame:
+    """One row ``bad_total_rows``: orders whose total disagrees with its parts."""
+    orders = resolve_aliases(orders, FACT_ORDER)
+    return orders.agg(F.count_if(bad_total(tol)).cast("bigint").alias("bad_total_rows"))
+
+
+def negative_money_rows(orders: DataFrame) -> DataFrame:
+    """One row ``negative_money_rows``: orders with a negative money value, once per row."""
+    return orders.agg(F.count_if(negative_money()).cast("bigint").alias("negative_money_rows"))
+
+
+def bad_line_total_rows(items: DataFrame, tol: Decimal = TOLERANCE) -> DataFrame:
+    """One row ``bad_line_total_rows``: lines whose total disagrees with quantity x price."""
+    items = resolve_aliases(items, FACT_ORDER_ITEM)
+    return items.agg(F.count_if(bad_line_total(tol)).cast("bigint").alias("bad_line_total_rows"))
+
+
 def quality_report(orders: DataFrame, items: DataFrame, tol: Decimal = TOLERANCE) -> DataFrame:
     """The four order checks as rows ``(check_name, violations)``; always four rows."""
     orders = resolve_aliases(orders, FACT_ORDER)

@@ -126,11 +126,13 @@ def decide_batches(rows: DataFrame, key: str, batch: str = "batch_id",
     Returns ``(report, accepted)``: one row per batch (batch, rows_in,
     bad_rows, accepted) and the one-column frame of accepted batch ids.
     """
-    keyed = rows.select(batch, key, "_fault")
-    per_key = keyed.groupBy(batch, key).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.col("_fault").cast("int")).alias("_f"))
+    # Everything below derives from this one aggregate, computed once: one row
+    # per (batch, key) with its row count and its rows with a value fault.
+    per_key = rows.groupBy(batch, key).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_fault")).alias("_nf"))
     per_key = per_key.withColumn(
-        "_intrinsic", (F.col("_f") == 1) | F.col(key).isNull() | (F.col("_n") > 1))
+        "_intrinsic", (F.col("_nf") > 0) | F.col(key).isNull() | (F.col("_n") > 1)).persist()
+    per_key.count()
     per_batch = per_key.groupBy(batch).agg(F.max(F.col("_intrinsic").cast("int")).alias("_bad"))
     candidates = per_batch.where(F.col("_bad") == 0).select(batch)
     pairs = per_key.join(candidates, batch, "left_semi").select(key, batch)
@@ -144,6 +146,9 @@ def decide_batches(rows: DataFrame, key: str, batch: str = "batch_id",
     else:
         pre = None
         conflict_keys = shared
+    # Only batches sharing keys need the loop. Each round's state is
+    # checkpointed: it joins the previous state twice, so an uncut plan
+    # would double in size every round.
     conflict_pairs = pairs.join(conflict_keys, key, "left_semi").checkpoint(eager=True)
     involved = conflict_pairs.select(batch).distinct()
 
@@ -154,8 +159,9 @@ def decide_batches(rows: DataFrame, key: str, batch: str = "batch_id",
         status = status.join(blocked, batch, "left").select(
             batch, F.when(F.col("_pre"), F.lit("R")).alias("_s"))
     status = status.checkpoint(eager=True)
+    undecided = status.where(F.col("_s").isNull()).count()
     for _ in range(max_rounds):
-        if status.where(F.col("_s").isNull()).limit(1).count() == 0:
+        if undecided == 0:
             break
         live = conflict_pairs.join(status.where(F.col("_s").isNull() | (F.col("_s") != "R")), batch) \
             .select(key, batch)
@@ -166,12 +172,13 @@ def decide_batches(rows: DataFrame, key: str, batch: str = "batch_id",
                        F.min((F.col("_first") == F.col(batch)).cast("int")).alias("_own"),
                        F.max(((F.col("_first") < F.col(batch)) & (F.col("_fs") == "A")).cast("int"))
                        .alias("_blk")))
-        status = (status.join(verdict, batch, "left").select(
+        status = status.join(verdict, batch, "left").select(
             batch,
             F.when(F.col("_s").isNotNull(), F.col("_s"))
             .when(F.col("_own") == 1, F.lit("A"))
             .when(F.col("_blk") == 1, F.lit("R")).alias("_s"))
-            .checkpoint(eager=True))
+        status = status.checkpoint(eager=True)
+        undecided = status.where(F.col("_s").isNull()).count()
     else:
         raise RuntimeError(f"batch decisions did not settle in {max_rounds} rounds")
 
@@ -187,13 +194,10 @@ def decide_batches(rows: DataFrame, key: str, batch: str = "batch_id",
         already = already | F.col("_pre").isNotNull()
     marked = marked.withColumn("_bad_key", F.coalesce(already, F.lit(False)) | (F.col("_n") > 1)
                                | F.col(key).isNull())
-    # Each (batch, key) group holds _n rows; rows with a value fault are
-    # counted from the raw rows, rows without one only through the key.
-    key_bad = marked.select(batch, key, "_bad_key")
-    report = (keyed.join(key_bad, [batch, key], "left")
-              .withColumn("_rowbad", F.col("_fault") | F.coalesce(F.col("_bad_key"), F.col(key).isNull()))
-              .groupBy(batch).agg(F.count(F.lit(1)).alias("rows_in"),
-                                  F.count_if(F.col("_rowbad")).alias("bad_rows"))
+    # A (batch, key) group with a bad key makes all its rows bad; otherwise
+    # only its rows with a value fault are.
+    bad = F.when(F.col("_bad_key"), F.col("_n")).otherwise(F.col("_nf"))
+    report = (marked.groupBy(batch).agg(F.sum("_n").alias("rows_in"), F.sum(bad).alias("bad_rows"))
               .join(accepted.withColumn("accepted", F.lit(True)), batch, "left")
               .select(F.col(batch).cast("int").alias(batch),
                       F.col("rows_in").cast("bigint").alias("rows_in"),

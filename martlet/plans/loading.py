@@ -134,3 +134,38 @@ def load_batches(ns: Namespace, spec: TableSpec, raw: DataFrame, parents: dict[s
     ns.append(missing, spec.name)
     return ns.table(LEDGER).where(F.col("table_name") == spec.name) \
         .join(raw.select(batch).distinct(), batch, "left_semi").drop("table_name")
+
+
+def append_table(ns: Namespace, spec: TableSpec, df: DataFrame, parents: dict[str, DataFrame] | None = None,
+                 order_by: str | None = None) -> DataFrame:
+    """Create ``spec``'s table if absent and append ``df`` as one batch, or nothing.
+
+    The batch is rejected whole when any row breaks a declared rule: a value
+    that does not fit its type or length, a NULL in a required column, a
+    primary key that is NULL, repeats inside the batch or already exists in
+    the table, or a reference with no parent in ``parents``. A generated key
+    is numbered after the table's highest key in ``order_by`` order.
+    Returns one row: table_name, rows_in, bad_rows, accepted, rows_written.
+    """
+    ns.create(spec)
+    generated = next((c.name for c in spec.columns if c.generated), None)
+    key = None if generated else spec.primary_key
+    flagged = flag_faults(df, spec, parents or {})
+    if key is not None:
+        repeats = flagged.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
+        existing = ns.table(spec.name).select(key).distinct().withColumn("_old", F.lit(True))
+        flagged = (flagged.join(repeats, key, "left").join(existing, key, "left")
+                   .withColumn("_fault", F.col("_fault") | F.col(key).isNull() | (F.col("_k") > 1)
+                               | F.col("_old").isNotNull()))
+    counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("_fault").alias("bad")).first()
+    rows_in, bad = int(counts["n"]), int(counts["bad"])
+    accepted = bad == 0
+    if accepted and rows_in:
+        rows = df
+        if generated:
+            existing_max = ns.table(spec.name).agg(F.max(generated)).first()[0] or 0
+            rows = surrogate_keys(df, generated, [F.col(order_by or df.columns[0]).asc()], int(existing_max))
+        ns.append(conform(rows, spec), spec.name)
+    return ns.spark.createDataFrame(
+        [(spec.name, rows_in, bad, accepted, rows_in if accepted else 0)],
+        "table_name string, rows_in bigint, bad_rows bigint, accepted boolean, rows_written bigint")
