@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.functions.dates import build_calendar
-from martlet.operators import activity, baskets, customers, kpis, quality, ranking, sales, sketches
+from martlet.operators import activity, baskets, customers, kpis, predictive, quality, ranking, sales, sketches
 from martlet.operators.orders import latest_versions
 from martlet.sources.tables import read_table
 
@@ -238,3 +238,51 @@ def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = 0.0
 def heavy_hitter_products(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Products on at least 1% of all order lines."""
     return baskets.heavy_hitter_products(read_table(spark, folder, "fact_order_item"), share)
+
+
+# ---------------------------------------------------------------- predictive
+
+def _activity(spark: SparkSession, folder: str, end, days, as_of):
+    return predictive.customer_activity(read_table(spark, folder, "fact_order"),
+                                        read_table(spark, folder, "fact_login"),
+                                        read_table(spark, folder, "dim_customer"),
+                                        calendar(spark, end, days), as_of)
+
+
+def customer_segments(spark: SparkSession, folder: str, k: int = 4, end=REPORT_END,
+                      days: int = REPORT_DAYS) -> DataFrame:
+    """Behavioural k-means segments of every known customer (0 = lowest average spend)."""
+    rows, _ = predictive.customer_segments(_activity(spark, folder, end, days, end), k=k)
+    return rows
+
+
+def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Top products per customer from implicit-feedback ALS over past purchases."""
+    bought = predictive.purchases(read_table(spark, folder, "fact_order_item"),
+                                  read_table(spark, folder, "fact_order"),
+                                  read_table(spark, folder, "dim_product"))
+    return predictive.product_recommendations(bought, k=k)
+
+
+def churn_risk_scores(spark: SparkSession, folder: str, horizon_days: int = 90, end=REPORT_END,
+                      days: int = REPORT_DAYS) -> DataFrame:
+    """Churn probability per customer: trained on activity before end - horizon and inactivity after it."""
+    cal = calendar(spark, end, days)
+    cutoff = end - dt.timedelta(days=horizon_days)
+    tables = [read_table(spark, folder, n) for n in ("fact_order", "fact_login", "dim_customer")]
+    training = predictive.churn_training_set(*tables, cal, cutoff, horizon_days)
+    model = predictive.churn_model(training)
+    return predictive.churn_scores(model, predictive.customer_activity(*tables, cal, end))
+
+
+def revenue_forecast(spark: SparkSession, folder: str, horizon: int = 28, end=REPORT_END,
+                     days: int = REPORT_DAYS) -> DataFrame:
+    """Daily revenue forecast for the 28 days after the calendar ends."""
+    daily = sales.kpi_daily_filled(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
+    return predictive.revenue_forecast(daily, horizon)
+
+
+def daily_revenue_anomalies(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """Days whose order count or revenue departs from the recent same-weekday pattern."""
+    daily = sales.kpi_daily_filled(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
+    return predictive.daily_anomalies(daily)

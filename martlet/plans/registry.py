@@ -20,7 +20,8 @@ JOBS = {
                     "approx_daily_active_users", "approx_mau_monthly", "rolling_28d_active_users",
                     "login_heatmap", "login_sessions", "customer_rfm_scores", "surrogate_customer_keys",
                     "customer_identity_groups", "product_pairs", "frequent_itemsets", "heavy_hitter_products",
-                    "quality_report", "order_subtotal_mismatch")),
+                    "quality_report", "order_subtotal_mismatch", "customer_segments", "product_recommendations",
+                    "churn_risk_scores", "revenue_forecast", "daily_revenue_anomalies")),
         (incremental, ("quarantine_bad_orders", "order_upsert_latest")),
         (export, ("etl_extract_validate_export", "publish_kpi_views", "csv_export_roundtrip")),
         (operations, ("check_primary_keys", "check_foreign_keys", "check_not_null", "check_types",
