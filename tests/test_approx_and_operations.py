@@ -82,3 +82,24 @@ def test_support_kpis_match_brute_force_loader(spark, small_dir, odd_dir, which)
     report = {r.batch_id: r.accepted for r in operations.ticket_batch_report(spark, odd_dir).collect()}
     assert {b for b, ok in report.items() if ok} == set(want["batch_id"])
     assert dt is not None
+
+
+def test_ticket_backlog_brute_force(spark):
+    from martlet.operators import support
+
+    cal = build_calendar(spark, "2024-01-10", 10)
+    t = dt.datetime
+    tickets = [
+        (1, t(2023, 12, 30, 9), None),                 # created before the calendar, never resolved
+        (2, t(2024, 1, 2, 10), t(2024, 1, 2, 18)),     # resolved the same day: never open at a day end
+        (3, t(2024, 1, 2, 23, 59), t(2024, 1, 5, 0)),  # resolved at midnight: open at ends of 2, 3, 4
+        (4, t(2024, 1, 6, 8), t(2024, 1, 4, 8)),       # resolved before created: never open
+        (5, t(2024, 1, 9, 12), t(2024, 1, 20, 1)),     # still open when the calendar ends
+    ]
+    df = spark.createDataFrame(tickets, "ticket_id bigint, created_ts timestamp_ntz, resolved_ts timestamp_ntz")
+    got = {r.date_value: r.backlog for r in support.ticket_backlog_daily(df, cal).collect()}
+    for i in range(10):
+        d = dt.date(2024, 1, 1) + dt.timedelta(days=i)
+        end = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
+        want = sum(1 for _, c, r in tickets if c < end and (r is None or r >= end))
+        assert got[d] == want, d
