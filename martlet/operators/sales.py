@@ -13,7 +13,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.dates import month_calendar
 from martlet.functions.numbers import exact_mean, round_ratio
 from martlet.functions.text import strip_text
 from martlet.operators import kpis

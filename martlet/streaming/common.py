@@ -39,12 +39,5 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
         spark.conf.set(key, before)
 
 
-def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All epochs written so far (empty before the first one)."""
-    if not os.path.exists(path.replace("file:", "")) and "://" not in path:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("epoch")
-
-
 def exists(path: str) -> bool:
     return "://" in path or os.path.exists(path.replace("file:", ""))

@@ -15,6 +15,7 @@ ITEM_SCHEMA = "order_id bigint, product_id bigint, quantity int, unit_price deci
 
 @pytest.fixture(scope="module")
 def star(spark):
+    # Made-up customers, products, logins, orders and lines for the test.
     cal = build_calendar(spark, dt.date(2024, 3, 31), 93)
     customers = spark.createDataFrame([(1, "Ada"), (2, "Ben"), (3, "Ben"), (4, "Cy"), (5, "Di")],
                                       "customer_id bigint, customer_name string")
