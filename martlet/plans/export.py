@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.dates import build_calendar
 from martlet.operators import kpis, quality
+from martlet.plans import views
 from martlet.session import work_dir
 from martlet.sources import catalog, files
 from martlet.sources.tables import read_table
@@ -78,9 +79,13 @@ def commerce_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def publish_kpi_views(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
-    """Publish the seven KPI views over the commerce tables; rows per view."""
-    names = publish_views(kpi_view_frames(commerce_tables(spark, folder), build_calendar(spark, end, days)))
-    return view_row_counts(spark, names)
+    """Publish the seven KPI views over the commerce tables; rows per view.
+
+    The views are SQL text over base views of the table folders, so a later
+    read sees the tables' contents at that time.
+    """
+    names = views.publish_base_views(spark, folder, build_calendar(spark, end, days))
+    return view_row_counts(spark, views.publish_kpi_sql_views(spark, names))
 
 
 def etl_pipeline(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,

@@ -106,3 +106,34 @@ def test_quarantine_splits_without_loss(spark, odd_dir):
     clean, bad = incremental.quarantine_orders(spark, orders, out)
     assert clean.count() + bad.count() == orders.count()
     assert clean.unionByName(bad.drop("reasons")).exceptAll(orders).count() == 0
+
+
+def test_sql_views_equal_the_dataframe_kpis(spark, odd_dir):
+    from martlet.plans import commerce
+
+    export.publish_kpi_views(spark, odd_dir)
+    for name in export.KPI_VIEWS:
+        view = [tuple(r) for r in spark.table(f"vw_{name}").collect()]
+        frame = [tuple(r) for r in getattr(commerce, name)(spark, odd_dir).collect()]
+        if name in ("kpi_monthly", "mau_monthly", "login_to_buy_monthly", "product_top20"):
+            assert view == frame, name
+        else:
+            assert sorted(view, key=repr) == sorted(frame, key=repr), name
+
+
+def test_views_see_rows_added_after_publishing(spark, odd_dir):
+    folder = work_dir(spark, "live-views")
+    for t in ("dim_customer", "dim_product", "fact_order", "fact_order_item", "fact_login"):
+        read_table(spark, odd_dir, t).write.parquet(os.path.join(folder, f"{t}.parquet"))
+    export.publish_kpi_views(spark, folder)
+
+    def december():
+        row = spark.table("vw_kpi_monthly").where("year = 2025 AND month = 12").first()
+        return row.orders if row else 0
+
+    before = december()
+    extra = read_table(spark, odd_dir, "fact_order").where("date_key = 20240105").withColumn(
+        "date_key", F.lit(20251231))
+    added = extra.count()
+    extra.write.mode("append").parquet(os.path.join(folder, "fact_order.parquet"))
+    assert added > 0 and december() == before + added
