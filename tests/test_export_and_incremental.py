@@ -56,9 +56,11 @@ def test_missing_table_fails_and_absent_view_is_skipped(spark, odd_dir, tmp_path
         catalog.extract_tables(spark, str(tmp_path))
     spark.catalog.dropTempView("vw_not_there")
     assert catalog.extract_optional_views(spark, (catalog.ViewSpec("vw_not_there"),)) == {}
-    spark.range(3).write.mode("overwrite").saveAsTable("vw_base_table")
-    assert not catalog.view_exists(spark, "vw_base_table")
-    spark.sql("DROP TABLE vw_base_table")
+    from martlet.plans.loading import Namespace
+
+    ns = Namespace(spark, "view_probe", work_dir(spark, "view-probe"))
+    spark.range(3).write.mode("overwrite").saveAsTable(ns.qualified("vw_base_table"))
+    assert not catalog.view_exists(spark, "view_probe.vw_base_table")
 
 
 def test_publish_views_are_queryable_and_replaceable(spark, small_dir):
