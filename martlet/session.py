@@ -19,6 +19,20 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster (set them on the session or in
+# spark-defaults): many initial shuffle partitions that adaptive execution
+# coalesces to ~128 MB each, 256 MB scan splits, skew splitting above 256 MB,
+# and broadcasts only of sides measured below 64 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+}
+
+
 def get_session(master: str | None = None, app_name: str = "martlet",
                 shuffle_partitions: int | None = None,
                 extra_conf: dict | None = None) -> SparkSession:

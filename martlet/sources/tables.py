@@ -1,6 +1,12 @@
-"""Read the raw tables of a data folder.
+"""Read the raw tables of a source.
+
+A source is one of:
+
+* a folder holding one Parquet dataset per table, ``<folder>/<table>.parquet``;
+* ``catalog:<database>``: tables of a catalog database;
+* a ``jdbc:`` URL: tables of a database, each read whole in one query
+  (use :func:`martlet.sources.jdbc.jdbc_scan` directly for parallel ranges).
 
-A data folder holds one Parquet dataset per table, named ``<table>.parquet``.
 Reads are lazy: Catalyst prunes columns and pushes filters into the scan.
 """
 
@@ -10,6 +16,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.sources.jdbc import jdbc_scan
+
 COMMERCE_TABLES = ("dim_customer", "dim_product", "fact_order", "fact_order_item", "fact_login")
 OPERATIONS_TABLES = ("service_catalog", "team_roster", "agent_roster", "raw_tickets", "raw_incidents")
 
@@ -19,7 +27,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Lazily read ``<folder>/<name>.parquet``."""
+    """Lazily read table ``name`` of the source ``folder``."""
+    if folder.startswith("catalog:"):
+        return spark.table(f"{folder[len('catalog:'):]}.{name}")
+    if folder.startswith("jdbc:"):
+        return jdbc_scan(spark, folder, name)
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -139,3 +139,13 @@ def test_views_see_rows_added_after_publishing(spark, odd_dir):
     added = extra.count()
     extra.write.mode("append").parquet(os.path.join(folder, "fact_order.parquet"))
     assert added > 0 and december() == before + added
+
+
+def test_jobs_read_catalog_sources(spark, small_dir):
+    from martlet.plans import commerce
+    from martlet.plans.loading import Namespace
+
+    ns = Namespace(spark, "catalog_source", work_dir(spark, "catalog-source"))
+    read_table(spark, small_dir, "fact_order").write.saveAsTable(ns.qualified("fact_order"))
+    via_catalog = [tuple(r) for r in commerce.kpi_monthly(spark, "catalog:catalog_source").collect()]
+    assert via_catalog == [tuple(r) for r in commerce.kpi_monthly(spark, small_dir).collect()]
