@@ -152,7 +152,8 @@ def _new_rows(spark: SparkSession, batch: DataFrame, path: str, cols: list[str],
     """Rows of ``batch`` (distinct) not yet stored at ``path``, compared null-safely.
 
     The stored side is pruned to the partitions (``part`` values) present in
-    the batch.
+    the batch. Appending the result to ``path`` is safe: the stored files are
+    listed when the plan is made, before the append writes any.
     """
     fresh = batch.select(*cols, part).distinct()
     if not exists(path):
@@ -175,7 +176,7 @@ def stream_login_dedup(spark: SparkSession, landing: str, state: str) -> DataFra
 
     def sink(df: DataFrame, epoch: int) -> None:
         batch = df.withColumn("ingest_month", F.date_format("ingested_at", "yyyyMM").cast("int"))
-        new = _new_rows(spark, batch, clean, cols, "ingest_month").checkpoint(eager=True)
+        new = _new_rows(spark, batch, clean, cols, "ingest_month")
         new.write.mode("append").partitionBy("ingest_month").parquet(clean)
 
     run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA).writeStream.foreachBatch(sink),
@@ -216,7 +217,7 @@ def stream_mau_monthly(spark: SparkSession, landing: str, state: str, end=REPORT
 
     def sink(df: DataFrame, epoch: int) -> None:
         batch = df.select("customer_id", "date_key").join(months, "date_key")
-        new = _new_rows(spark, batch, pairs, ["customer_id"], "month_key").checkpoint(eager=True)
+        new = _new_rows(spark, batch, pairs, ["customer_id"], "month_key")
         new.write.mode("append").partitionBy("month_key").parquet(pairs)
 
     run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA).writeStream.foreachBatch(sink),
@@ -243,7 +244,7 @@ def stream_hourly_logins(spark: SparkSession, landing: str, state: str) -> DataF
                          "customer_id") \
             .withColumn("month_key", F.date_format("window_start", "yyyyMM").cast("int")).persist()
         write_epoch(rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("logins")), counts, epoch)
-        new = _new_rows(spark, rows, pairs, ["window_start", "customer_id"], "month_key").checkpoint(eager=True)
+        new = _new_rows(spark, rows, pairs, ["window_start", "customer_id"], "month_key")
         new.write.mode("append").partitionBy("month_key").parquet(pairs)
         rows.unpersist()
 
