@@ -60,8 +60,11 @@ def heavy_hitter_products(items: DataFrame, share: float = 0.01) -> DataFrame:
     map task, which is cheaper than a sketch when products are few.
     """
     total = items.count()
-    threshold = share * total
+    # Exact: count >= share x total, compared in integers (count x den >= num x total).
+    frac = Fraction(str(share))
     counts = items.where(F.col("product_id").isNotNull()).groupBy("product_id") \
         .agg(F.count(F.lit(1)).alias("est_lines"))
-    return counts.where(F.col("est_lines") >= F.lit(threshold)).select(
+    keep = F.col("est_lines").cast("decimal(38,0)") * F.lit(frac.denominator) \
+        >= F.lit(frac.numerator * total).cast("decimal(38,0)")
+    return counts.where(keep).select(
         "product_id", F.col("est_lines").cast("bigint").alias("est_lines"))

@@ -70,3 +70,11 @@ def test_heavy_hitters(spark):
     df = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
     got = {r.product_id: r.est_lines for r in baskets.heavy_hitter_products(df).collect()}
     assert got == {1: 50, 2: 10}
+
+
+def test_heavy_hitter_threshold_is_exact(spark):
+    # 1200 lines: a product on exactly 12 of them sits on the 1% boundary and must be kept.
+    rows = [(i, 1) for i in range(12)] + [(i, 2) for i in range(11)] + [(i, 1000 + i) for i in range(1177)]
+    df = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    got = {r.product_id: r.est_lines for r in baskets.heavy_hitter_products(df).collect()}
+    assert got == {1: 12}
