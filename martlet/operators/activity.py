@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.dates import day_of_week_monday1
+from martlet.functions.dates import day_of_week_monday1, within_calendar
 
 
 def _cal(calendar: DataFrame, *cols: str) -> DataFrame:
@@ -21,14 +21,15 @@ def _cal(calendar: DataFrame, *cols: str) -> DataFrame:
 
 def daily_active_users(logins: DataFrame, calendar: DataFrame) -> DataFrame:
     """Exact distinct customers per calendar day with logins (0 if all are NULL)."""
-    per_day = logins.groupBy("date_key").agg(F.countDistinct("customer_id").alias("dau"))
+    per_day = within_calendar(logins, calendar).groupBy("date_key").agg(
+        F.countDistinct("customer_id").alias("dau"))
     return per_day.join(_cal(calendar, "date_value"), "date_key").select(
         "date_value", F.col("dau").cast("bigint").alias("dau"))
 
 
 def approx_daily_active_users(logins: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of daily active users (relative standard error ``rsd``)."""
-    per_day = logins.groupBy("date_key").agg(
+    per_day = within_calendar(logins, calendar).groupBy("date_key").agg(
         F.approx_count_distinct("customer_id", rsd).alias("dau_estimate"))
     return per_day.join(_cal(calendar, "date_value"), "date_key").select(
         "date_value", F.col("dau_estimate").cast("double").alias("dau_estimate"))
@@ -36,7 +37,8 @@ def approx_daily_active_users(logins: DataFrame, calendar: DataFrame, rsd: float
 
 def approx_mau_monthly(logins: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of monthly active users; insensitive to resends."""
-    rows = logins.select("customer_id", "date_key").join(_cal(calendar, "year", "month"), "date_key")
+    rows = within_calendar(logins.select("customer_id", "date_key"), calendar) \
+        .join(_cal(calendar, "year", "month"), "date_key")
     return rows.groupBy("year", "month").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("mau_estimate")
     ).orderBy("year", "month")
@@ -53,7 +55,8 @@ def rolling_active_users(logins: DataFrame, calendar: DataFrame, window_days: in
     """
     days = calendar.select("date_key", "date_value") \
         .withColumn("d", F.datediff("date_value", F.lit("1970-01-01")))
-    active = (logins.where(F.col("customer_id").isNotNull()).select("customer_id", "date_key")
+    active = (within_calendar(logins.where(F.col("customer_id").isNotNull()), calendar)
+              .select("customer_id", "date_key")
               .join(F.broadcast(days.select("date_key", "d")), "date_key")
               .distinct())
     w = Window.partitionBy("customer_id").orderBy("d")

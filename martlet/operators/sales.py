@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.functions.dates import within_calendar
 from martlet.functions.numbers import exact_mean, round_ratio
 from martlet.functions.text import strip_text
 from martlet.operators import kpis
@@ -27,7 +28,7 @@ def _month_index(year: str = "year", month: str = "month"):
 
 def kpi_daily_filled(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per calendar day: orders (0), revenue (0.00) and aov (NULL) on empty days."""
-    per_day = orders.groupBy("date_key").agg(
+    per_day = within_calendar(orders, calendar).groupBy("date_key").agg(
         F.count("order_id").alias("orders"), F.sum("total_amount").alias("revenue"),
         F.count("total_amount").alias("n_total"))
     days = calendar.select("date_key", "date_value")
@@ -98,7 +99,8 @@ def top_customers_per_month(orders: DataFrame, calendar: DataFrame, k: int = 10)
     shuffle to the month window, so each map task sends at most ``k`` rows
     per month.
     """
-    rows = orders.where(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull()) \
+    rows = within_calendar(orders, calendar) \
+        .where(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull()) \
         .select("customer_id", "date_key", "total_amount") \
         .join(F.broadcast(calendar.select("date_key", "year", "month")), "date_key")
     spend = rows.groupBy("year", "month", "customer_id").agg(
@@ -116,7 +118,8 @@ def customer_months(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     ``collect_set`` merges partial sets map-side, so a customer with a third
     of all orders still costs one small set per map task.
     """
-    rows = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "date_key") \
+    rows = within_calendar(orders, calendar).where(F.col("customer_id").isNotNull()) \
+        .select("customer_id", "date_key") \
         .join(F.broadcast(calendar.select("date_key", "year", "month")), "date_key")
     return rows.groupBy("customer_id").agg(
         F.collect_set(_month_index()).alias("months"))
@@ -169,7 +172,8 @@ def login_buy_overlap_monthly(logins: DataFrame, orders: DataFrame, calendar: Da
     cal = F.broadcast(calendar.select("date_key", "year", "month"))
 
     def pairs(df: DataFrame) -> DataFrame:
-        return (df.where(F.col("customer_id").isNotNull()).select("customer_id", "date_key")
+        return (within_calendar(df, calendar).where(F.col("customer_id").isNotNull())
+                .select("customer_id", "date_key")
                 .join(cal, "date_key").select(_month_index().alias("mi"), "customer_id")
                 .distinct())
 

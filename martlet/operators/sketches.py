@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.functions.dates import within_calendar
+
 ACCURACY = 10000
 
 
@@ -26,7 +28,7 @@ def grouped_quantiles(df: DataFrame, value: str, keys: list[str], probs: dict[st
 
 def order_value_quantiles(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per month: n, p50, p90 and p99 of non-null order totals with a calendar day."""
-    rows = orders.select("date_key", "total_amount").join(
+    rows = within_calendar(orders.select("date_key", "total_amount"), calendar).join(
         F.broadcast(calendar.select("date_key", "year", "month")), "date_key")
     return grouped_quantiles(rows, "total_amount", ["year", "month"],
                              {"p50": 0.5, "p90": 0.9, "p99": 0.99})
