@@ -240,7 +240,10 @@ def stream_hourly_logins(spark: SparkSession, landing: str, state: str) -> DataF
     pairs = os.path.join(state, "hour_customers")
 
     def sink(df: DataFrame, epoch: int) -> None:
-        rows = df.select(F.date_trunc("hour", "login_ts").cast("timestamp_ntz").alias("window_start"),
+        # Built from the zone-less fields, so the hour does not depend on the session time zone.
+        hour_start = F.make_timestamp_ntz(F.year("login_ts"), F.month("login_ts"), F.dayofmonth("login_ts"),
+                                          F.hour("login_ts"), F.lit(0), F.lit(0))
+        rows = df.select(hour_start.alias("window_start"),
                          "customer_id") \
             .withColumn("month_key", F.date_format("window_start", "yyyyMM").cast("int")).persist()
         write_epoch(rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("logins")), counts, epoch)
