@@ -56,15 +56,17 @@ def product_pairs(items: DataFrame, min_orders: int = 5) -> DataFrame:
 def heavy_hitter_products(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all order lines, with their line counts.
 
-    Counts are exact: a hash aggregate keeps one partial count per product and
-    map task, which is cheaper than a sketch when products are few.
+    Counts are exact: one hash aggregate over the lines keeps one partial
+    count per product and map task. The total line count is the sum of the
+    per-product counts (the NULL product group included), so the line table
+    is scanned once; the per-product counts, one row per product, are kept
+    for the filter.
     """
-    total = items.count()
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")).persist()
+    total = counts.agg(F.sum("est_lines")).first()[0] or 0
     # Exact: count >= share x total, compared in integers (count x den >= num x total).
     frac = Fraction(str(share))
-    counts = items.where(F.col("product_id").isNotNull()).groupBy("product_id") \
-        .agg(F.count(F.lit(1)).alias("est_lines"))
     keep = F.col("est_lines").cast("decimal(38,0)") * F.lit(frac.denominator) \
         >= F.lit(frac.numerator * total).cast("decimal(38,0)")
-    return counts.where(keep).select(
+    return counts.where(F.col("product_id").isNotNull() & keep).select(
         "product_id", F.col("est_lines").cast("bigint").alias("est_lines"))
