@@ -62,7 +62,8 @@ def connected_components(edges: DataFrame, node: str = "customer_id", link: str
     """Label every node of a bipartite node-link graph with the smallest node of its component.
 
     Each round gives every link the smallest label of its nodes, then every
-    node the smallest label of its links; it stops when no label changes.
+    node the smallest label of its links and of its label's own label (a
+    shortcut that halves chains); it stops when no label changes.
     Both steps are hash aggregates, so a link shared by very many nodes is
     reduced map-side.
     """
@@ -70,10 +71,15 @@ def connected_components(edges: DataFrame, node: str = "customer_id", link: str
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
     for _ in range(max_rounds):
         link_label = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("label"))
-        new = (edges.join(link_label, link).groupBy(node).agg(F.min("label").alias("new_label"))
-               .join(labels, node)
-               .select(node, F.least("label", "new_label").alias("label"),
-                       (F.col("new_label") < F.col("label")).alias("changed"))
+        stepped = (edges.join(link_label, link).groupBy(node).agg(F.min("label").alias("new_label"))
+                   .join(labels, node)
+                   .select(node, F.least("label", "new_label").alias("label"),
+                           (F.col("new_label") < F.col("label")).alias("changed")))
+        # Shortcut: a node also takes its label's label, which halves long chains each round.
+        hop = labels.select(F.col(node).alias("label"), F.col("label").alias("_hop"))
+        new = (stepped.join(hop, "label", "left")
+               .select(node, F.least("label", F.coalesce("_hop", "label")).alias("label"),
+                       (F.col("changed") | (F.coalesce("_hop", "label") < F.col("label"))).alias("changed"))
                .checkpoint(eager=True))
         changed = new.where("changed").limit(1).count()
         labels = new.drop("changed")

@@ -78,3 +78,45 @@ def test_heavy_hitter_threshold_is_exact(spark):
     df = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
     got = {r.product_id: r.est_lines for r in baskets.heavy_hitter_products(df).collect()}
     assert got == {1: 12}
+
+
+def _union_find_groups(rows):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_key = {}
+    for cid, name, email, country in rows:
+        parent.setdefault(cid, cid)
+        keys = []
+        if email is not None:
+            keys.append(("e", " ".join(email.split()).lower()))
+        if name is not None and country is not None:
+            keys.append(("n", country, " ".join(name.split()).lower()))
+        for k in keys:
+            if k in by_key:
+                a, b = find(by_key[k]), find(cid)
+                parent[max(a, b)] = min(a, b)
+            else:
+                by_key[k] = cid
+    groups = {}
+    for cid, *_ in rows:
+        groups.setdefault(find(cid), []).append(cid)
+    return {(c, min(m), len(m)) for m in groups.values() if len(m) > 1 for c in m}
+
+
+def test_identity_groups_long_chain_and_random_links(spark):
+    # Made-up records: a 40-record chain; records 2k and 2k+1 share an e-mail,
+    # records 2k+1 and 2k+2 share a name and country, plus random links.
+    rows = [(1000 - i, f"Chain Person {(i + 1) // 2}", f"user{i // 2}@chain.example", "NL") for i in range(40)]
+    rng = random.Random(21)
+    for cid in range(1, 120):
+        rows.append((cid, rng.choice(["Ann Lee", "ann  lee", "Bo Chen", None]),
+                     rng.choice([None, None, "x@a.example", "Y@b.example "]), rng.choice(["DE", "FR", None])))
+    df = spark.createDataFrame(rows, "customer_id bigint, customer_name string, email string, country string")
+    got = {tuple(r) for r in customers.customer_identity_groups(df).collect()}
+    assert got == _union_find_groups(rows)
