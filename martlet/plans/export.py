@@ -10,6 +10,7 @@ Only the check counts and the manifest reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def publish_kpi_views(spark: SparkSession, folder: str, end=REPORT_END, days: in
 
 
 def etl_pipeline(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
-                 view_specs=catalog.EXPORT_VIEWS) -> tuple[list[tuple[str, int]], DataFrame]:
+                 view_specs=catalog.EXPORT_VIEWS, parallel: int = 4) -> tuple[list[tuple[str, int]], DataFrame]:
     """Check, extract and export; returns (check counts, manifest).
 
     Check results never stop the export. Every dataset goes out whole, as
@@ -100,13 +101,18 @@ def etl_pipeline(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
               quality.quality_report(tables["fact_order"], tables["fact_order_item"]).collect()]
     datasets = dict(tables)
     datasets.update(catalog.extract_optional_views(spark, view_specs))
-    manifest = []
-    for name, df in datasets.items():
+
+    def export_one(item):
+        name, df = item
         pq = files.parquet_path(out_dir, name)
         files.write_parquet(df, pq)
         written = spark.read.parquet(pq)
         files.write_csv(written, files.csv_path(out_dir, name))
-        manifest.append((name, written.count()))
+        return name, written.count()
+
+    # Datasets are independent: their jobs run side by side and share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(datasets)))) as pool:
+        manifest = list(pool.map(export_one, datasets.items()))
     return checks, spark.createDataFrame(manifest, "dataset string, rows bigint")
 
 
