@@ -20,10 +20,21 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Process everything available now, then stop (a restart resumes from ``checkpoint``)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_all_until_caught_up([(writer, checkpoint)])
+
+
+def run_all_until_caught_up(writers) -> None:
+    """Start independent streaming queries side by side and wait until each has caught up.
+
+    ``writers`` holds ``(DataStreamWriter, checkpoint folder)`` pairs whose
+    sinks write to different places.
+    """
+    queries = [w.option("checkpointLocation", c).trigger(availableNow=True).start() for w, c in writers]
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:

@@ -20,7 +20,8 @@ from martlet.operators import quality
 from martlet.plans.incremental import create_current_orders, current_orders, upsert_orders
 from martlet.plans.loading import LEDGER, Namespace, load_batches
 from martlet.schemas import FACT_TICKETS
-from martlet.streaming.common import exists, file_stream, run_until_caught_up, write_epoch
+from martlet.streaming.common import (exists, file_stream, run_all_until_caught_up, run_until_caught_up,
+                                      write_epoch)
 
 REPORT_END = dt.date(2025, 12, 31)
 REPORT_DAYS = 731
@@ -113,10 +114,12 @@ def stream_quality_report(spark: SparkSession, order_landing: str, item_landing:
         write_epoch(df.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")), item_keys, epoch)
         df.unpersist()
 
-    run_until_caught_up(file_stream(spark, order_landing, ORDER_SCHEMA).writeStream.foreachBatch(order_sink),
-                        _ckpt(state, "quality_orders"))
-    run_until_caught_up(file_stream(spark, item_landing, ITEM_SCHEMA).writeStream.foreachBatch(item_sink),
-                        _ckpt(state, "quality_items"))
+    run_all_until_caught_up([
+        (file_stream(spark, order_landing, ORDER_SCHEMA).writeStream.foreachBatch(order_sink),
+         _ckpt(state, "quality_orders")),
+        (file_stream(spark, item_landing, ITEM_SCHEMA).writeStream.foreachBatch(item_sink),
+         _ckpt(state, "quality_items")),
+    ])
     return current_quality_report(spark, state)
 
 
