@@ -7,6 +7,7 @@ Each job builds its tables in a fresh namespace under the shared work folder
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,11 +85,16 @@ def setup_operations_warehouse(ns: Namespace, spark: SparkSession, folder: str,
     batches already applied. Returns the row count of each table.
     """
     ns.create_all()
-    load_dimension(ns, DIM_SERVICE, read_table(spark, folder, "service_catalog"))
-    load_dimension(ns, DIM_TEAM, read_table(spark, folder, "team_roster"))
-    _agent_load(ns, spark, folder)
     cal = build_calendar(spark, end, days)
-    load_calendar(ns, cal)
+    # The three lists and the calendar go to separate tables, so they load side
+    # by side; the fact loads share the load ledger and run one after another.
+    steps = [lambda: load_dimension(ns, DIM_SERVICE, read_table(spark, folder, "service_catalog")),
+             lambda: load_dimension(ns, DIM_TEAM, read_table(spark, folder, "team_roster")),
+             lambda: _agent_load(ns, spark, folder),
+             lambda: load_calendar(ns, cal)]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
     load_batches(ns, FACT_TICKETS, read_table(spark, folder, "raw_tickets"), ticket_parents(spark, folder, cal))
     load_batches(ns, FACT_INCIDENTS, read_table(spark, folder, "raw_incidents"),
                  incident_parents(spark, folder, cal))
