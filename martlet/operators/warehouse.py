@@ -141,7 +141,10 @@ def decide_batches(rows: DataFrame, key: str, batch: str = "batch_id",
     # candidate batches, or already in the target.
     shared = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") > 1).select(key)
     if loaded_keys is not None:
-        pre = loaded_keys.select(F.col(loaded_keys.columns[0]).alias(key)).distinct()
+        # Only loaded keys that occur in the pending rows matter.
+        pending_keys = per_key.select(key).where(F.col(key).isNotNull())
+        pre = loaded_keys.select(F.col(loaded_keys.columns[0]).alias(key)) \
+            .join(pending_keys, key, "left_semi").distinct()
         conflict_keys = shared.unionByName(pre).distinct()
     else:
         pre = None
