@@ -286,6 +286,9 @@ def stream_ticket_batches(spark: SparkSession, landing: str, state: str, namespa
         rows = spark.read.parquet(staged).drop("epoch")
         if complete_below is not None:
             rows = rows.where(F.col("batch_id") < complete_below)
+            decided = ns.table(LEDGER).where(F.col("table_name") == "fact_tickets").select("batch_id")
+            if rows.select("batch_id").join(decided, "batch_id", "left_anti").limit(1).count() == 0:
+                return  # no newly completed batch in this micro-batch
         load_batches(ns, FACT_TICKETS, rows, parents)
 
     def sink(df: DataFrame, epoch: int) -> None:

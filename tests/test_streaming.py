@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import build_calendar
@@ -78,3 +80,29 @@ def test_quality_stream_equals_batch(spark, odd_dir):
     got = jobs.stream_quality_report(spark, os.path.join(base, "o"), os.path.join(base, "i"),
                                      os.path.join(base, "s"))
     assert rows(got) == rows(quality.quality_report(orders, items))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_ticket_batches_stream_equals_batch_loader(spark, small_dir, odd_dir, which):
+    from martlet.functions.dates import build_calendar as cal
+    from martlet.plans import operations
+
+    folder = small_dir if which == "small" else odd_dir
+    raw = read_table(spark, folder, "raw_tickets")
+    base = work_dir(spark, "stream-tickets")
+    landing, state = os.path.join(base, "in"), os.path.join(base, "state")
+    parents = operations.ticket_parents(spark, folder, cal(spark, "2025-12-31", 731))
+    batches = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
+    first = batches[0]
+    # The first batch arrives in two files; then one file per batch, with a restart halfway.
+    half = raw.where(F.col("batch_id") == first)
+    half.where(F.pmod(F.col("ticket_id"), F.lit(2)) == 0).coalesce(1).write.mode("append").parquet(landing)
+    half.where(F.pmod(F.col("ticket_id"), F.lit(2)) == 1).coalesce(1).write.mode("append").parquet(landing)
+    middle = len(batches) // 2 + 1
+    for b in batches[1:middle]:
+        raw.where(F.col("batch_id") == b).coalesce(1).write.mode("append").parquet(landing)
+    jobs.stream_ticket_batches(spark, landing, state, "stream_tickets_" + which, parents)
+    for b in batches[middle:]:
+        raw.where(F.col("batch_id") == b).coalesce(1).write.mode("append").parquet(landing)
+    got = jobs.stream_ticket_batches(spark, landing, state, "stream_tickets_" + which, parents)
+    assert rows(got) == rows(operations.ticket_batch_report(spark, folder))
