@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -56,3 +56,8 @@ def map_texts(docs: DataFrame, fields: list[StructField], compute: Callable[[pa.
                 yield pa.RecordBatch.from_arrays(columns + compute(part), names=schema.names)
 
     return kept.mapInArrow(run, schema)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` over a value that is computed once, although the body may use it often."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.llm import bpe, token_files
+from martlet.llm import bpe, lines, quality, secrets, token_files
 from martlet.sources.tables import read_table
 
 
@@ -24,3 +24,18 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as it stands in flat token files of the 49k word vocabulary."""
     return token_files.token_file_digests(
         read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), end_id=2)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return secrets.secret_digests(read_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, with the counts they look at."""
+    return quality.judge(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the three-line passages that occurred before."""
+    return lines.drop_repeated_lines(read_table(spark, folder, "documents"))
