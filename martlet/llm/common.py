@@ -61,3 +61,8 @@ def map_texts(docs: DataFrame, fields: list[StructField], compute: Callable[[pa.
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` over a value that is computed once, although the body may use it often."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Mark a table of a few narrow columns for broadcast if it has at most ``rows`` rows; else joins shuffle."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.llm import bpe, lines, quality, secrets, token_files
+from martlet.llm import bpe, lines, quality, secrets, token_files, toxicity
 from martlet.sources.tables import read_table
 
 
@@ -39,3 +40,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the three-line passages that occurred before."""
     return lines.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def fifth(doc_id: Column) -> Column:
+    """A fifth of all documents, by the checksum of their id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of four fifths of them."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), fifth)
