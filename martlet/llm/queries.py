@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import bpe, lines, quality, secrets, token_files, toxicity
+from martlet.llm import bpe, jaccard, lines, quality, secrets, token_files, toxicity
 from martlet.sources.tables import read_table
 
 
@@ -50,3 +50,8 @@ def fifth(doc_id: Column) -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four fifths of them."""
     return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), fifth)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose word shingles agree by four fifths."""
+    return jaccard.near_duplicates(read_table(spark, folder, "documents"))
