@@ -57,8 +57,7 @@ def identity_links(customers: DataFrame) -> DataFrame:
     return by_email.unionByName(by_name)
 
 
-def connected_components(edges: DataFrame, node: str = "customer_id", link: str = "link",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "customer_id", link: str = "link") -> DataFrame:
     """Label every node of a bipartite node-link graph with the smallest node of its component.
 
     Each round gives every link the smallest label of its nodes, then every
@@ -69,7 +68,7 @@ def connected_components(edges: DataFrame, node: str = "customer_id", link: str
     """
     edges = edges.select(node, link).distinct().checkpoint(eager=True)
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         link_label = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("label"))
         stepped = (edges.join(link_label, link).groupBy(node).agg(F.min("label").alias("new_label"))
                    .join(labels, node)
@@ -85,7 +84,6 @@ def connected_components(edges: DataFrame, node: str = "customer_id", link: str
         labels = new.drop("changed")
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
 
 
 def customer_identity_groups(customers: DataFrame) -> DataFrame:
