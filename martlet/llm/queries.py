@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import bpe, jaccard, lines, quality, secrets, token_files, toxicity
+from martlet.llm import bpe, decontamination, jaccard, lines, quality, secrets, token_files, toxicity
 from martlet.sources.tables import read_table
 
 
@@ -55,3 +55,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose word shingles agree by four fifths."""
     return jaccard.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
