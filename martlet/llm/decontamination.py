@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from martlet.llm.common import with_text
 from martlet.llm.shingles import word_hashes
 
-FEATURES = 1 << 15
+FEATURES = 1 << 18
 # Items are searched in blocks of this many, each with a latent space of as many dimensions.
 BLOCK = 256
 # Lengths of the passages in words; each begins half a length after the one before.
 PASSAGES = (16, 32, 64)
-LEAST_COSINE = 0.45
+LEAST_COSINE = 0.5
 # Share of an item's words that a document has in the same order, near the passage.
 LEAST_COMMON = 0.6
 
@@ -35,7 +35,7 @@ LEAKS = "doc_id long, item_id long, cosine double, common double"
 
 def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     hashes, ends = word_hashes(texts)
-    return (hashes >> np.uint64(49)).astype(np.int64), ends
+    return (hashes >> np.uint64(46)).astype(np.int64), ends
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
@@ -59,37 +59,43 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     return np.log((n[-1] + 1) / (n[:-1] + 1)).astype(np.float32) + 0.01
 
 
-def item_vectors(texts: list[str], weights: np.ndarray) -> np.ndarray:
-    found, ends = features(texts)
-    out = np.zeros((len(texts), FEATURES), np.float32)
-    np.add.at(out, (np.searchsorted(ends, np.arange(len(found)), "right"), found), weights[found])
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+class Vocabulary:
+    """The words of a block of items: the dimensions that its vectors have."""
 
+    def __init__(self, texts: list[str], weights: np.ndarray):
+        self.used = np.unique(features(texts)[0])
+        self.weights = weights
+        self.column = np.full(FEATURES, -1, np.int32)
+        self.column[self.used] = np.arange(len(self.used))
 
-def latent_space(items: DataFrame, weights: np.ndarray, rounds: int = 2) -> np.ndarray:
+    def vectors(self, texts: list[str]) -> np.ndarray:
+        found, ends = features(texts)
+        out = np.zeros((len(texts), len(self.used)), np.float32)
+        np.add.at(out, (np.searchsorted(ends, np.arange(len(found)), "right"), self.column[found]), self.weights[found])
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def latent_space(items: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> np.ndarray:
     """The leading right singular vectors of the items' vectors, by randomised subspace iteration.
 
-    Each task multiplies its own rows; Spark sums the products by feature.
+    Each task multiplies its own rows; Spark sums the products by word.
     """
-    basis = np.random.default_rng(0).standard_normal((FEATURES, BLOCK)).astype(np.float32)
+    def add(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(r, np.float32) for r in group["row"]], axis=0)
+        return pd.DataFrame({"column": [key[0]], "row": [total.tobytes()]})
+
+    basis = np.random.default_rng(0).standard_normal((len(vocabulary.used), BLOCK)).astype(np.float32)
     for _ in range(rounds):
         def multiply(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                rows = item_vectors(batch["text"].tolist(), weights)
-                used = np.flatnonzero(rows.any(axis=0))
-                yield pd.DataFrame({"feature": used, "row": [r.tobytes() for r in rows[:, used].T @ (rows @ basis)]})
-
-        def add(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-            total = np.sum([np.frombuffer(r, np.float32) for r in group["row"]], axis=0)
-            return pd.DataFrame({"feature": [key[0]], "row": [total.tobytes()]})
-
-        schema = "feature long, row binary"
-        product = items.mapInPandas(multiply, schema).groupBy("feature").applyInPandas(add, schema).toPandas()  # at most FEATURES rows
-        basis = np.zeros_like(basis)
-        if len(product):
-            rows = np.stack([np.frombuffer(r, np.float32) for r in product["row"]])
-            left, size, _ = np.linalg.svd(rows, full_matrices=False)
-            basis[product["feature"], :left.shape[1]] = left * (size > 1e-5 * size[0])
+                rows = vocabulary.vectors(batch["text"].tolist())
+                yield pd.DataFrame({"column": range(len(basis)), "row": [r.tobytes() for r in rows.T @ (rows @ basis)]})
+
+        schema = "column long, row binary"
+        product = items.mapInPandas(multiply, schema).groupBy("column").applyInPandas(add, schema).toPandas()  # a row for each word
+        rows = np.stack([np.frombuffer(r, np.float32) for r in product.sort_values("column")["row"]])
+        left, size, _ = np.linalg.svd(rows, full_matrices=False)
+        basis = np.ascontiguousarray(left[:, size > 1e-5 * size[0]])
     return basis
 
 
@@ -108,11 +114,10 @@ def common_words(item: list[str], passage: list[str]) -> int:
 class Search:
     """Finds the items of one block in texts."""
 
-    def __init__(self, items: list[dict], weights: np.ndarray, basis: np.ndarray):
+    def __init__(self, items: list[dict], vocabulary: Vocabulary, basis: np.ndarray):
         self.items = [{**i, "words": split_words(i["text"].lower())} for i in items]
-        self.weights, self.basis = weights, basis
-        self.targets = item_vectors([i["text"] for i in items], weights) @ basis
-        self.inside = np.where(basis.any(axis=1), weights**2, 0)
+        self.vocabulary, self.targets = vocabulary, vocabulary.vectors([i["text"] for i in items]) @ basis
+        self.basis = basis * vocabulary.weights[vocabulary.used, None]
 
     def candidates(self, texts: list[str]) -> dict[tuple[int, int], tuple[float, int, int]]:
         """For each text and item that may match: the best cosine, and the passage's first and last word in the text."""
@@ -120,7 +125,8 @@ class Search:
         begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         owner = np.searchsorted(ends, np.arange(len(found)), "right")
         at = np.arange(len(found)) - begins[owner]
-        mass, inside = (np.concatenate([[0], np.cumsum(x[found], dtype=np.float64)]) for x in (self.weights**2, self.inside))
+        squares, columns = self.vocabulary.weights[found].astype(np.float64)**2, self.vocabulary.column[found]
+        mass, inside = (np.concatenate([[0], np.cumsum(x)]) for x in (squares, np.where(columns >= 0, squares, 0)))
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for length in PASSAGES:
             starts = np.flatnonzero(at % (length // 2) == 0)
@@ -131,9 +137,9 @@ class Search:
             for part in np.array_split(hopeful, len(hopeful) // 2000 + 1):
                 if not len(part):
                     continue
-                words = np.concatenate([found[a:b] for a, b in zip(starts[part], stops[part])])
-                offsets = np.concatenate([[0], np.cumsum(stops[part] - starts[part])[:-1]])
-                latent = np.add.reduceat(self.basis[words] * self.weights[words, None], offsets, axis=0)
+                known = [(c := columns[a:b])[c >= 0] for a, b in zip(starts[part], stops[part])]
+                offsets = np.cumsum([0, *map(len, known[:-1])])
+                latent = np.add.reduceat(self.basis[np.concatenate(known)], offsets, axis=0)
                 cosines = latent @ self.targets.T / np.sqrt(size[part])[:, None]
                 for row, item in np.argwhere(cosines >= LEAST_COSINE):
                     a, b, doc = starts[part[row]], stops[part[row]], owner[starts[part[row]]]
@@ -170,7 +176,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(2 * blocks, 1) if blocks > 1 else 1))
     for n in range(2 * blocks if blocks > 1 else blocks):
         chosen = items.where(block == n)
-        search = Search([r.asDict() for r in chosen.collect()], weights, latent_space(chosen, weights))
+        listed = [r.asDict() for r in chosen.collect()]  # one block
+        if not listed:
+            continue
+        vocabulary = Vocabulary([i["text"] for i in listed], weights)
+        search = Search(listed, vocabulary, latent_space(chosen, vocabulary))
 
         def scan(batches: Iterator[pa.RecordBatch], search: Search = search) -> Iterator[pa.RecordBatch]:
             for batch in batches:
