@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import bpe, decontamination, jaccard, lines, quality, secrets, token_files, toxicity
+from martlet.llm import bpe, decontamination, jaccard, lines, quality, secrets, substrings, token_files, toxicity
 from martlet.sources.tables import read_table
 
 
@@ -60,3 +60,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice."""
+    return substrings.removal_digests(read_table(spark, folder, "documents"))

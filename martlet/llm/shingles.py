@@ -21,6 +21,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
 LETTERS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
+class Rolling:
+    """Hashes of any stretches of a byte string, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        def powers(base: int) -> np.ndarray:
+            out = np.full(len(data) + 1, base % (1 << 64), np.uint64)
+            out[0] = 1
+            return np.cumprod(out, dtype=np.uint64)
+
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTERS[data] * powers(BASE)[:-1], dtype=np.uint64)])
+        # Scaled back to the first power, equal stretches have equal sums wherever they stand.
+        self.scale = powers(pow(BASE, -1, 1 << 64))
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[stops] - self.sums[starts]) * self.scale[starts])
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word of all texts in order, ASCII letters in lower case, and where each text's words end.
 
@@ -29,17 +46,9 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     data = LOWER[np.frombuffer(("\n".join(texts) + "\n").encode(), np.uint8)]
     lengths = np.array([len(t) if t.isascii() else len(t.encode()) for t in texts], np.int64)
     gap = GAPS[data]
-    ends = np.flatnonzero(gap & ~np.concatenate([[True], gap[:-1]]))
-    starts = np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]]))
-    powers = np.full(len(data), BASE, np.uint64)
-    powers[:1] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTERS[data] * powers, dtype=np.uint64)])
-    # Scaled to a common power, equal words give equal sums wherever they stand.
-    inverse = np.full(len(data), pow(BASE, -1, 1 << 64), np.uint64)
-    inverse[:1] = 1
-    scale = np.cumprod(inverse, dtype=np.uint64)[starts]
-    return mixed((sums[ends] - sums[starts]) * scale), np.searchsorted(starts, np.cumsum(lengths + 1))
+    after_gap = np.concatenate([[True], gap[:-1]])
+    starts, stops = np.flatnonzero(~gap & after_gap), np.flatnonzero(gap & ~after_gap)
+    return Rolling(data).hashes(starts, stops), np.searchsorted(starts, np.cumsum(lengths + 1))
 
 
 def shingle_sets(texts: list[str], size: int = 5) -> Iterator[np.ndarray]:

@@ -22,3 +22,20 @@ def components(texts: dict[int, str | None]) -> dict[int, int]:
             low, high = sorted((label[a], label[b]))
             label = {i: low if x == high else x for i, x in label.items()}
     return label
+
+
+def repeated_bytes(texts: list[bytes], length: int = 200) -> list[list[bool]]:
+    """Which bytes of each text lie in a string of the given length that starts twice or more."""
+    seen: dict[bytes, int] = {}
+    for t in texts:
+        for i in range(len(t) - length + 1):
+            seen[t[i:i + length]] = seen.get(t[i:i + length], 0) + 1
+    out = []
+    for t in texts:
+        covered, reach = [], 0
+        for i in range(len(t)):
+            if i + length <= len(t) and seen[t[i:i + length]] > 1:
+                reach = i + length
+            covered.append(i < reach)
+        out.append(covered)
+    return out
