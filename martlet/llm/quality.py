@@ -93,21 +93,32 @@ def thresholds(measured: DataFrame) -> DataFrame:
         F.col("own.lang").alias("lang"), "source", *[highest(pick(m), m) for m in MEASURES])
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Per document: its counts, ``base_failed`` and the verdict ``kept``.
-
-    Texts of under ten words, or with over a fifth of their words in repeated
-    windows, fail outright. The others are kept unless a measure exceeds the
-    limit of their language and source. Repeated rows are judged each.
-    """
-    columns = ["doc_id", "lang", "source"]
-    measured = written(measure(docs.select(*columns, "text")).drop("text"), "quality-measures")
+def verdicts(measured: DataFrame) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to measured documents."""
     limits = thresholds(measured).alias("limits")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     within = F.lit(True)
     for m in MEASURES:
         within &= F.coalesce(F.col(m) <= F.col(f"{m}_limit"), F.lit(True))
     same = (F.col("docs.lang").eqNullSafe(F.col("limits.lang")) & F.col("docs.source").eqNullSafe(F.col("limits.source")))
-    return measured.alias("docs").join(limits, same, "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & within).alias("kept"), *MEASURES)
+    return measured.alias("docs").join(limits, same, "left").select("docs.*", failed.alias("base_failed"), (~failed & within).alias("kept"))
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """Per document: its counts, ``base_failed``, the verdict ``kept``, and its measures.
+
+    Texts of under ten words, or with over a fifth of their words in repeated
+    windows, fail outright. The others are kept unless a measure exceeds the
+    limit of their language and source. Repeated rows are judged each; columns
+    beyond id, text, language and source are left out.
+    """
+    measured = written(measure(docs.select("doc_id", "lang", "source", "text")).drop("text"), "quality-measures")
+    return verdicts(measured).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *MEASURES)
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that :func:`judge` keeps, with all their columns."""
+    measured = written(measure(docs.select("lang", "source", "text", F.struct("*").dropFields("text").alias("row"))), "quality-documents")
+    return verdicts(measured).where("kept").select(
+        *[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
