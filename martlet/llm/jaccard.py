@@ -8,7 +8,8 @@ therefore replicated to the regions of that share of its rarest shingles.
 Within a region, a pivot document comes first. Documents that it links need no
 test among themselves, and the triangle inequality rules out pairs whose
 distances to the pivot differ by more than a link allows. What is left is
-compared pair by pair.
+compared pair by pair. Two documents that could link also share many regions,
+so only pairs that do have their whole sets compared.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
@@ -28,8 +30,8 @@ from martlet.operators.customers import connected_components
 
 # Counters that tell common shingles from rare ones. They only order shingles; the join is exact with any order.
 SLOTS = 1 << 22
-# A partition reports a counter from this count on.
-REPORTED = 8
+# Tasks pass their counters on in so many compressed blocks.
+BLOCKS = 64
 
 
 def slots(shingles: np.ndarray) -> np.ndarray:
@@ -41,21 +43,25 @@ def texts_of(part: pa.RecordBatch) -> list[str]:
 
 
 def commonness(docs: DataFrame) -> np.ndarray:
-    """For each slot, the magnitude of the number of documents that hold its shingles."""
+    """For each slot, the magnitude, in eighths of a power of two, of the number of documents that hold its shingles."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 sets = list(shingle_sets(texts_of(batch.slice(at, 1000))))
                 total += np.bincount(slots(np.concatenate(sets)), minlength=SLOTS)
-        often = np.flatnonzero(total >= REPORTED)
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], names=["slot", "n"])
+        blocks = [pa.compress(b.tobytes(), "zstd", asbytes=True) for b in np.split(total, BLOCKS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS)), pa.array(blocks)], names=["block", "counts"])
 
-    found = (docs.select("text").mapInArrow(count, "slot long, n long")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())  # at most SLOTS rows
-    out = np.zeros(SLOTS, np.uint8)
-    out[found["slot"].to_numpy(np.int64)] = np.log2(found["n"].to_numpy(np.float64) + 1)
-    return out
+    def add(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(SLOTS // BLOCKS, np.int64)
+        for counts in group["counts"]:
+            total += np.frombuffer(pa.decompress(counts, total.nbytes, "zstd"), np.int64)
+        return pd.DataFrame({"block": [key[0]], "counts": [(8 * np.log2(total + 1)).astype(np.uint8).tobytes()]})
+
+    schema = "block long, counts binary"
+    found = docs.select("text").mapInArrow(count, schema).groupBy("block").applyInPandas(add, schema).collect()  # SLOTS bytes
+    return np.frombuffer(b"".join(r["counts"] for r in sorted(found)), np.uint8) if found else np.zeros(SLOTS, np.uint8)
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -121,27 +127,52 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = texts.where("doc_id is not null")
     found = written(sketches(docs, percent), "jaccard-sketches")
 
-    placed = found.select("node", "n_shingles", F.explode("regions").alias("region"))
+    placed = found.select("node", F.explode("regions").alias("region"))
     shared = placed.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
     members = written(placed.join(shared.select("region", "pivot"), "region").distinct(), "jaccard-regions")
-    nodes = found.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = written(shingle_table(docs, nodes).dropDuplicates(["node"]), "jaccard-sets")
-
+    nodes = written(found.select("node", "doc_id", "n_shingles").join(members.select("node").distinct(), "node")
+                    .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "jaccard-nodes")
+
+    def enough(common: Column, m: Column, n: Column) -> Column:
+        """Whether sets of m and n shingles can link if that many of their regions are the same.
+
+        All other shingles that they share come after the regions of one of them.
+        """
+        least = lambda size: F.ceil(percent * size / 100) - 1
+        alike = 100 * F.least(m, n) >= percent * F.greatest(m, n)
+        return alike & (common + F.greatest(least(m), least(n)) >= F.ceil(percent * (m + n) / (100 + percent)))
+
+    def likely(counted: DataFrame) -> DataFrame:
+        """The pairs ``a`` and ``b`` that have enough regions in ``common``."""
+        size = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"))
+        return (counted.join(size("a"), "a").join(size("b"), "b")
+                .where(enough(F.col("common"), F.col("n_a"), F.col("n_b"))).select("a", "b"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = written(pairs, "jaccard-pairs")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = written(shingle_table(docs, nodes.join(ends, "node")), "jaccard-sets")
+        return written(distances(pairs, sets), "jaccard-distances")
+
+    # Each document is compared with the pivot that it meets most. Near copies meet the same one in most regions.
     linked = F.col("shared") * 100 >= percent * F.col("union")
-    to_pivot = written(distances(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-                                 .distinct(), sets), "jaccard-pivots")
+    met = members.where("node <> pivot").groupBy("pivot", "node").agg(F.count("*").alias("common"))
+    most = met.groupBy(F.col("node").alias("b")).agg(F.max(F.struct("common", "pivot")).alias("met"))
+    to_pivot = compared(likely(most.select(F.col("met.pivot").alias("a"), "b", "met.common")))
     labels = connected_components(_as_edges(to_pivot.where(linked)), "node", "link")
 
     # Pairs that no pivot has joined yet, within reach of each other by their distances to the pivot.
     known = to_pivot.select(F.col("a").alias("pivot"), F.col("b").alias("node"), (1 - F.col("shared") / F.col("union")).alias("far"))
-    rest = (members.where("node <> pivot").join(known, ["pivot", "node"]).join(labels, "node", "left")
-            .select("region", "node", "n_shingles", "far", F.coalesce("label", "node").alias("label")))
+    rest = (members.join(known, ["pivot", "node"], "left").join(labels, "node", "left")
+            .join(nodes.select("node", "n"), "node").select("region", "node", "n", "far", F.coalesce("label", "node").alias("label")))
     x, y = rest.alias("x"), rest.alias("y")
+    within = F.coalesce(F.abs(F.col("x.far") - F.col("y.far")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     near = ((F.col("x.region") == F.col("y.region")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.label") != F.col("y.label"))
-            & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-            & (F.abs(F.col("x.far") - F.col("y.far")) <= 1 - percent / 100 + 1e-9))
-    others = x.join(y, near).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = to_pivot.where(linked).unionByName(distances(others, sets).where(linked))
+            & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+    # A pair out of reach in one region is out of reach in all, so it loses nothing if only some regions tell.
+    others = (x.join(y, near).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+              .agg(F.min(within).alias("within"), F.count("*").alias("common")).where("within"))
+    links = to_pivot.where(linked).unionByName(compared(likely(others)).where(linked))
     labels = connected_components(_as_edges(links), "node", "link")
 
     grouped = found.join(labels, "node", "left").select(
