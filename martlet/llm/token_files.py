@@ -100,7 +100,7 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
                     pa.array(starts[part] + shard["base"]),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["doc_id", "start", "ids"])
 
-    return shards.repartition(shards.count(), "shard").mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return shards.repartition(max(shards.count(), 1), "shard").mapInArrow(read, "doc_id long, start long, ids array<int>")
 
 
 def token_file_digests(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
