@@ -73,7 +73,7 @@ def value_faults(df: DataFrame, spec: TableSpec, required_present: bool = True)
 
     Rules: a required column is NULL (an omitted column with a default is
     fine); a string is longer than its declared length; an integer does not
-    fit its declared type. Keys, references and calendar days are checked
+    fit its declared type; a string is no real date for a date column. Keys, references and calendar days are checked
     separately.
     """
     cond = F.lit(False)
@@ -91,6 +91,8 @@ def value_faults(df: DataFrame, spec: TableSpec, required_present: bool = True)
             cond = cond | too_long(col, c.max_length)
         if c.type in _RANGES:
             cond = cond | out_of_range(col, c.type)
+        if c.type == "date" and df.schema[c.name].dataType.typeName() == "string":
+            cond = cond | invalid_iso_date(col)
     return cond
 
 
@@ -116,7 +118,7 @@ def flag_faults(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame])
 
 
 def decide_batches(rows: DataFrame, key: str, batch: str = "batch_id",
-                   loaded_keys: DataFrame | None = None, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
+                   loaded_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide which load batches are accepted, in ascending batch order.
 
     ``rows`` carries a boolean ``_fault`` (value and reference rules). A row
@@ -163,9 +165,8 @@ def decide_batches(rows: DataFrame, key: str, batch: str = "batch_id",
             batch, F.when(F.col("_pre"), F.lit("R")).alias("_s"))
     status = status.checkpoint(eager=True)
     undecided = status.where(F.col("_s").isNull()).count()
-    for _ in range(max_rounds):
-        if undecided == 0:
-            break
+    # The earliest undecided batch is settled in each round, so this ends.
+    while undecided:
         live = conflict_pairs.join(status.where(F.col("_s").isNull() | (F.col("_s") != "R")), batch) \
             .select(key, batch)
         first = live.groupBy(key).agg(F.min(batch).alias("_first"))
@@ -182,8 +183,6 @@ def decide_batches(rows: DataFrame, key: str, batch: str = "batch_id",
             .when(F.col("_blk") == 1, F.lit("R")).alias("_s"))
         status = status.checkpoint(eager=True)
         undecided = status.where(F.col("_s").isNull()).count()
-    else:
-        raise RuntimeError(f"batch decisions did not settle in {max_rounds} rounds")
 
     accepted = candidates.join(status, batch, "left") \
         .where(F.col("_s").isNull() | (F.col("_s") == "A")).select(batch)

@@ -1,9 +1,7 @@
 """Validated appends: whole-batch rejection and generated keys."""
 
-import datetime as dt
-
 from martlet.plans.loading import Namespace, append_table
-from martlet.schemas import DIM_TEAM, FACT_INCIDENTS
+from martlet.schemas import DIM_AGENT, DIM_TEAM, FACT_INCIDENTS
 from martlet.session import work_dir
 
 INCIDENT = ("incident_id bigint, date_key int, service_id int, team_id int, severity string, "
@@ -35,4 +33,13 @@ def test_append_table_generates_keys_after_existing(spark):
     append_table(ns, DIM_TEAM, second, order_by="seq")
     got = sorted(tuple(r) for r in ns.table("dim_team").collect())
     assert got == [(1, "A", "East"), (2, "B", "East"), (3, "C", "West")]
-    assert dt is not None
+
+
+def test_append_table_rejects_impossible_dates(spark):
+    ns = Namespace(spark, "append_dates", work_dir(spark, "append-dates"))
+    parents = {"team_id": spark.createDataFrame([(1,)], "k int")}
+    agents = "seq int, agent_name string, team_id int, hire_date string"
+    bad = spark.createDataFrame([(1, "A", 1, "2024-02-30")], agents)
+    assert not append_table(ns, DIM_AGENT, bad, parents, order_by="seq").first().accepted
+    good = spark.createDataFrame([(1, "A", 1, "2024-02-29")], agents)
+    assert append_table(ns, DIM_AGENT, good, parents, order_by="seq").first().accepted
