@@ -5,7 +5,7 @@ document makes a poor pivot for the whole corpus. Single shingles part it
 instead: two sets with a Jaccard similarity of t or more share one of the
 first (1 - t) of their shingles, in any common order. Each document is
 therefore replicated to the regions of that share of its rarest shingles.
-Within a region, a pivot document comes first. Documents that it links need no
+Within a region, the most central document is the pivot. Documents that it links need no
 test among themselves, and the triangle inequality rules out pairs whose
 distances to the pivot differ by more than a link allows. What is left is
 compared pair by pair. Two documents that could link also share many regions,
@@ -128,10 +128,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = written(sketches(docs, percent), "jaccard-sketches")
 
     placed = found.select("node", F.explode("regions").alias("region"))
-    shared = placed.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
-    members = written(placed.join(shared.select("region", "pivot"), "region").distinct(), "jaccard-regions")
-    nodes = written(found.select("node", "doc_id", "n_shingles").join(members.select("node").distinct(), "node")
-                    .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "jaccard-nodes")
+    shared = placed.groupBy("region").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+    members = written(placed.join(shared.select("region"), "region").distinct(), "jaccard-members")
+    # An original shares almost all its regions with its edited copies; a copy has some of its own. So the
+    # document with the largest part of its regions shared is the best pivot. The rank holds that part, then the node.
+    sizes = found.select("node", "doc_id", "n_shingles", F.size("regions").alias("own"))
+    nodes = written(sizes.join(members.groupBy("node").agg(F.count("*").alias("met")), "node").groupBy("node", "met")
+                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("own").alias("own"))
+                    .select("node", "doc_id", "n", F.shiftleft((127 * F.col("met") / F.col("own")).cast("long"), 56)
+                            .bitwiseOR(F.shiftrightunsigned("node", 8)).alias("rank")), "jaccard-nodes")
+    ranks = nodes.select("node", "rank")
+    pivots = (members.join(ranks, "node").groupBy("region").agg(F.max("rank").alias("rank"))
+              .join(ranks.withColumnRenamed("node", "pivot"), "rank").select("region", "pivot"))
+    members = written(members.join(pivots, "region"), "jaccard-regions")
 
     def enough(common: Column, m: Column, n: Column) -> Column:
         """Whether sets of m and n shingles can link if that many of their regions are the same.
