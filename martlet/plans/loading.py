@@ -111,31 +111,38 @@ def load_batches(ns: Namespace, spec: TableSpec, raw: DataFrame, parents: dict[s
 
     Bad rows reject their whole batch. Batches already in the ledger are not
     decided again; accepted batches whose rows are missing from the target
-    (a run that stopped after writing the ledger) are completed.
+    (a run that stopped after writing the ledger) are completed first. Only
+    whole batches are appended, with as many rows as were decided on: rows
+    that turn up after their batch was decided never reach the target.
     """
     spark = ns.spark
     key = spec.primary_key
     ledger = ns.table(LEDGER).where(F.col("table_name") == spec.name)
     done = ledger.select(batch)
     pending = raw.join(done, batch, "left_anti")
-    accepted_before = ledger.where("accepted").select(batch)
-    loaded = ns.table(spec.name).select(key).unionByName(
-        raw.join(accepted_before, batch, "left_semi").select(key))
+    if not ledger.where("accepted").isEmpty():
+        _append_accepted(ns, spec, raw, batch)
+    loaded = ns.table(spec.name).select(key)
     flagged = flag_faults(pending, spec, parents)
     report, _ = decide_batches(flagged, key, batch, loaded_keys=loaded)
     report = report.checkpoint(eager=True)
     ns.append(report.select(F.lit(spec.name).alias("table_name"), "*"), LEDGER)
-    # Completing step: accepted rows the target does not hold yet.
-    accepted_all = ns.table(LEDGER).where((F.col("table_name") == spec.name) & F.col("accepted")) \
-        .select(batch)
-    missing = raw.join(accepted_all, batch, "left_semi") \
-        .join(ns.table(spec.name).select(key), key, "left_anti")
-    missing = conform(missing, spec).checkpoint(eager=True)
-    ns.append(missing, spec.name)
+    _append_accepted(ns, spec, raw, batch)
     return ns.table(LEDGER).where(F.col("table_name") == spec.name) \
         .join(raw.select(batch).distinct(), batch, "left_semi").drop("table_name")
 
 
+def _append_accepted(ns: Namespace, spec: TableSpec, raw: DataFrame, batch: str) -> None:
+    """Append the accepted batches of which the target holds nothing yet, as they were decided."""
+    key = spec.primary_key
+    accepted = ns.table(LEDGER).where((F.col("table_name") == spec.name) & F.col("accepted")).select(batch, "rows_in")
+    held = ns.table(spec.name).select(key, F.lit(True).alias("_held"))
+    whole = (raw.select(batch, key).join(accepted, batch).join(held, key, "left").groupBy(batch, "rows_in")
+             .agg(F.count(F.lit(1)).alias("_n"), F.count("_held").alias("_old"))
+             .where((F.col("_n") == F.col("rows_in")) & (F.col("_old") == 0)))
+    ns.append(conform(raw.join(whole.select(batch), batch, "left_semi"), spec).checkpoint(eager=True), spec.name)
+
+
 def append_table(ns: Namespace, spec: TableSpec, df: DataFrame, parents: dict[str, DataFrame] | None = None,
                  order_by: str | None = None) -> DataFrame:
     """Create ``spec``'s table if absent and append ``df`` as one batch, or nothing.

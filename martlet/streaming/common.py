@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,5 +48,10 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
         spark.conf.set(key, before)
 
 
-def exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path.replace("file:", ""))
+def stored(spark: SparkSession, path: str, schema: StructType | str, part: str) -> DataFrame:
+    """The table kept at ``path``, partitioned by ``part``; created empty if it is new.
+
+    Only Spark touches the path, so it may lie in any store that Spark reaches.
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(part).parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -20,7 +20,7 @@ from martlet.operators import quality
 from martlet.plans.incremental import create_current_orders, current_orders, upsert_orders
 from martlet.plans.loading import LEDGER, Namespace, load_batches
 from martlet.schemas import FACT_TICKETS
-from martlet.streaming.common import (exists, file_stream, run_all_until_caught_up, run_until_caught_up,
+from martlet.streaming.common import (file_stream, run_all_until_caught_up, run_until_caught_up, stored,
                                       write_epoch)
 
 REPORT_END = dt.date(2025, 12, 31)
@@ -126,8 +126,7 @@ def stream_quality_report(spark: SparkSession, order_landing: str, item_landing:
 def current_quality_report(spark: SparkSession, state: str) -> DataFrame:
     """The four counts from everything the two streams have stored so far."""
     def load(name: str, schema: str) -> DataFrame:
-        path = os.path.join(state, name)
-        return spark.read.parquet(path).drop("epoch") if exists(path) else spark.createDataFrame([], schema)
+        return stored(spark, os.path.join(state, name), schema + ", epoch int", "epoch").drop("epoch")
 
     oc = load("order_counts", "bad_total_rows bigint, negative_money_rows bigint")
     ic = load("item_counts", "bad_line_total_rows bigint")
@@ -159,11 +158,9 @@ def _new_rows(spark: SparkSession, batch: DataFrame, path: str, cols: list[str],
     listed when the plan is made, before the append writes any.
     """
     fresh = batch.select(*cols, part).distinct()
-    if not exists(path):
-        return fresh
-    stored = spark.read.parquet(path).join(fresh.select(part).distinct(), part, "left_semi")
-    cond = [fresh[c].eqNullSafe(stored[c]) for c in cols + [part]]
-    return fresh.join(stored, cond, "left_anti")
+    old = stored(spark, path, fresh.schema, part).join(fresh.select(part).distinct(), part, "left_semi")
+    cond = [fresh[c].eqNullSafe(old[c]) for c in cols + [part]]
+    return fresh.join(old, cond, "left_anti")
 
 
 def stream_login_dedup(spark: SparkSession, landing: str, state: str) -> DataFrame:
@@ -267,36 +264,36 @@ def stream_hourly_logins(spark: SparkSession, landing: str, state: str) -> DataF
 # ---------------------------------------------------------------- tickets
 
 def stream_ticket_batches(spark: SparkSession, landing: str, state: str, namespace: str,
-                          parents: dict[str, DataFrame]) -> DataFrame:
+                          parents: dict[str, DataFrame], expected: DataFrame) -> DataFrame:
     """Load ticket batches into ``fact_tickets`` as they arrive, in ascending batch order.
 
-    Arriving rows are staged per epoch. A batch is complete once a row of a
-    later batch has arrived (batches arrive in order), and complete batches
-    go through the batch loader, which skips batches already in its ledger.
-    When the stream has caught up, the remaining batches are complete too.
+    ``expected`` tells how many rows each batch has (``batch_id``, ``rows``).
+    Arriving rows are staged per epoch until their batch and all earlier ones
+    are complete; then they go through the batch loader, which skips batches
+    already in its ledger. Incomplete batches wait for a later run.
     """
     ns = _namespace(spark, state, namespace)
     ns.create(FACT_TICKETS)
     ns.create_ledger()
     staged = os.path.join(state, "staged_tickets")
 
-    def apply(complete_below: int | None) -> None:
-        if not exists(staged):
-            return
-        rows = spark.read.parquet(staged).drop("epoch")
-        if complete_below is not None:
-            rows = rows.where(F.col("batch_id") < complete_below)
-            decided = ns.table(LEDGER).where(F.col("table_name") == "fact_tickets").select("batch_id")
-            if rows.select("batch_id").join(decided, "batch_id", "left_anti").limit(1).count() == 0:
-                return  # no newly completed batch in this micro-batch
-        load_batches(ns, FACT_TICKETS, rows, parents)
+    def apply(always: bool) -> None:
+        rows = stored(spark, staged, TICKET_SCHEMA + ", epoch int", "epoch").drop("epoch")
+        arrived = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("arrived"))
+        first_open = (expected.join(arrived, "batch_id", "left")
+                      .where(F.coalesce("arrived", F.lit(0)) < F.col("rows")).agg(F.min("batch_id")).first()[0])
+        if first_open is not None:
+            rows = rows.where(F.col("batch_id") < first_open)
+        decided = ns.table(LEDGER).where(F.col("table_name") == "fact_tickets").select("batch_id")
+        if always or not rows.select("batch_id").join(decided, "batch_id", "left_anti").isEmpty():
+            load_batches(ns, FACT_TICKETS, rows, parents)
 
     def sink(df: DataFrame, epoch: int) -> None:
         write_epoch(df, staged, epoch)
-        top = spark.read.parquet(staged).agg(F.max("batch_id")).first()[0]
-        apply(top)
+        apply(always=False)
 
     run_until_caught_up(file_stream(spark, landing, TICKET_SCHEMA).writeStream.foreachBatch(sink),
                         _ckpt(state, "ticket_batches"))
-    apply(None)
+    # Row counts may have arrived after the rows, and a load may have stopped before its append.
+    apply(always=True)
     return ns.table(LEDGER).where(F.col("table_name") == "fact_tickets").drop("table_name")

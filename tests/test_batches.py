@@ -1,6 +1,5 @@
 """Batch decisions against a sequential brute force, and resumable loads."""
 
-import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -101,4 +100,7 @@ def test_load_completes_a_stopped_run(spark):
     load_batches(ns, FACT_INCIDENTS, raw, parents)
     assert ns.table("fact_incidents").count() == 1
     assert ns.table(LEDGER).count() == 1
-    assert dt is not None
+    # A row that turns up after its batch was decided stays out.
+    late = raw.unionByName(_incidents(spark, [(2, 1, 20240101, 99, 1, "Sev1", 5, 1, 1)]))
+    load_batches(ns, FACT_INCIDENTS, late, parents)
+    assert ns.table("fact_incidents").count() == 1

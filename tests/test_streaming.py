@@ -57,14 +57,14 @@ def test_login_streams(spark, odd_dir):
     base = work_dir(spark, "stream-logins")
     landing = os.path.join(base, "in")
     land(logins, landing, 3)
-    dedup = jobs.stream_login_dedup(spark, landing, os.path.join(base, "s1"))
+    dedup = jobs.stream_login_dedup(spark, landing, "file://" + os.path.join(base, "s1"))
     assert rows(dedup) == rows(logins.distinct())
     late = jobs.stream_late_logins(spark, landing, os.path.join(base, "s2"))
     delay = F.expr("timestampdiff(MICROSECOND, login_ts, ingested_at)")
     want = logins.where(delay > 24 * 3600 * 10**6).select(
         "customer_id", "login_ts", "ingested_at", F.floor(delay / 10**6).cast("bigint").alias("d"))
     assert rows(late) == rows(want)
-    hourly = jobs.stream_hourly_logins(spark, landing, os.path.join(base, "s3"))
+    hourly = jobs.stream_hourly_logins(spark, landing, "file://" + os.path.join(base, "s3"))
     hour = F.date_trunc("hour", "login_ts").cast("timestamp_ntz")
     want_h = logins.groupBy(hour.alias("h")).agg(F.count(F.lit(1)).cast("bigint"),
                                                  F.countDistinct("customer_id").cast("bigint"))
@@ -94,15 +94,19 @@ def test_ticket_batches_stream_equals_batch_loader(spark, small_dir, odd_dir, wh
     parents = operations.ticket_parents(spark, folder, cal(spark, "2025-12-31", 731))
     batches = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
     first = batches[0]
-    # The first batch arrives in two files; then one file per batch, with a restart halfway.
+    expected = raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    # The first batch arrives in two files, with a stop between them; then one file per batch, with a restart halfway.
     half = raw.where(F.col("batch_id") == first)
-    half.where(F.pmod(F.col("ticket_id"), F.lit(2)) == 0).coalesce(1).write.mode("append").parquet(landing)
-    half.where(F.pmod(F.col("ticket_id"), F.lit(2)) == 1).coalesce(1).write.mode("append").parquet(landing)
+    even = F.coalesce(F.pmod(F.col("ticket_id"), F.lit(2)) == 0, F.lit(True))
+    half.where(even).coalesce(1).write.mode("append").parquet(landing)
+    early = jobs.stream_ticket_batches(spark, landing, state, "stream_tickets_" + which, parents, expected)
+    assert early.count() == 0
+    half.where(~even).coalesce(1).write.mode("append").parquet(landing)
     middle = len(batches) // 2 + 1
     for b in batches[1:middle]:
         raw.where(F.col("batch_id") == b).coalesce(1).write.mode("append").parquet(landing)
-    jobs.stream_ticket_batches(spark, landing, state, "stream_tickets_" + which, parents)
+    jobs.stream_ticket_batches(spark, landing, state, "stream_tickets_" + which, parents, expected)
     for b in batches[middle:]:
         raw.where(F.col("batch_id") == b).coalesce(1).write.mode("append").parquet(landing)
-    got = jobs.stream_ticket_batches(spark, landing, state, "stream_tickets_" + which, parents)
+    got = jobs.stream_ticket_batches(spark, landing, state, "stream_tickets_" + which, parents, expected)
     assert rows(got) == rows(operations.ticket_batch_report(spark, folder))
