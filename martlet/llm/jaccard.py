@@ -8,8 +8,8 @@ therefore replicated to the regions of that share of its rarest shingles.
 Within a region, the most central document is the pivot. Documents that it links need no
 test among themselves, and the triangle inequality rules out pairs whose
 distances to the pivot differ by more than a link allows. What is left is
-compared pair by pair. Two documents that could link also share many regions,
-so only pairs that do have their whole sets compared.
+compared pair by pair, if the places of the shingles that name their regions
+leave room for a link.
 """
 
 from __future__ import annotations
@@ -127,35 +127,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = texts.where("doc_id is not null")
     found = written(sketches(docs, percent), "jaccard-sketches")
 
-    placed = found.select("node", F.explode("regions").alias("region"))
-    shared = placed.groupBy("region").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    members = written(placed.join(shared.select("region"), "region").distinct(), "jaccard-members")
-    # An original shares almost all its regions with its edited copies; a copy has some of its own. So the
-    # document with the largest part of its regions shared is the best pivot. The rank holds that part, then the node.
-    sizes = found.select("node", "doc_id", "n_shingles", F.size("regions").alias("own"))
-    nodes = written(sizes.join(members.groupBy("node").agg(F.count("*").alias("met")), "node").groupBy("node", "met")
-                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("own").alias("own"))
-                    .select("node", "doc_id", "n", F.shiftleft((127 * F.col("met") / F.col("own")).cast("long"), 56)
-                            .bitwiseOR(F.shiftrightunsigned("node", 8)).alias("rank")), "jaccard-nodes")
-    ranks = nodes.select("node", "rank")
-    pivots = (members.join(ranks, "node").groupBy("region").agg(F.max("rank").alias("rank"))
-              .join(ranks.withColumnRenamed("node", "pivot"), "rank").select("region", "pivot"))
-    members = written(members.join(pivots, "region"), "jaccard-regions")
-
-    def enough(common: Column, m: Column, n: Column) -> Column:
-        """Whether sets of m and n shingles can link if that many of their regions are the same.
-
-        All other shingles that they share come after the regions of one of them.
-        """
-        least = lambda size: F.ceil(percent * size / 100) - 1
-        alike = 100 * F.least(m, n) >= percent * F.greatest(m, n)
-        return alike & (common + F.greatest(least(m), least(n)) >= F.ceil(percent * (m + n) / (100 + percent)))
-
-    def likely(counted: DataFrame) -> DataFrame:
-        """The pairs ``a`` and ``b`` that have enough regions in ``common``."""
-        size = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"))
-        return (counted.join(size("a"), "a").join(size("b"), "b")
-                .where(enough(F.col("common"), F.col("n_a"), F.col("n_b"))).select("a", "b"))
+    # One document stands for all that have the same set. ``left`` counts its shingles from the region's own on.
+    nodes = written(found.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "jaccard-nodes")
+    placed = (found.join(broadcast_if_small(nodes), ["node", "doc_id"], "left_semi")
+              .select("node", F.col("n_shingles").alias("n"), F.posexplode("regions").alias("at", "region"))
+              .select("region", "node", "n", (F.col("n") - F.col("at")).alias("left")).repartition("region"))
+    # Edited copies have shingles of their own, which are rare and come first. So the document with most shingles
+    # left is closest to the original, and the best pivot; the low bits of the node settle ties alike in all regions.
+    order = F.shiftleft("left", 32).bitwiseOR(F.col("node").bitwiseAND(0xFFFFFFFF))
+    shared = (placed.groupBy("region").agg(F.max_by("node", order).alias("pivot"), F.min("node").alias("first"),
+                                           F.max("node").alias("last")).where("first <> last").select("region", "pivot"))
+    members = written(placed.join(shared, "region"), "jaccard-regions")
+
+    def least_shared(m: Column, n: Column) -> Column:
+        """How many shingles linked sets of m and n shingles share at least."""
+        return F.ceil(percent * (m + n) / (100 + percent))
 
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = written(pairs, "jaccard-pairs")
@@ -165,23 +151,31 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Each document is compared with the pivot that it meets most. Near copies meet the same one in most regions.
     linked = F.col("shared") * 100 >= percent * F.col("union")
-    met = members.where("node <> pivot").groupBy("pivot", "node").agg(F.count("*").alias("common"))
-    most = met.groupBy(F.col("node").alias("b")).agg(F.max(F.struct("common", "pivot")).alias("met"))
-    to_pivot = compared(likely(most.select(F.col("met.pivot").alias("a"), "b", "met.common")))
+    met = members.where("node <> pivot").groupBy("pivot", "node").agg(
+        F.count("*").alias("common"), F.max("left").alias("left"), F.first("n").alias("n"))
+    sizes = found.select(F.col("node").alias("pivot"), F.col("n_shingles").alias("n_pivot")).distinct()
+    most = (met.join(sizes, "pivot").where(F.least("left", "n_pivot") >= least_shared(F.col("n"), F.col("n_pivot")))
+            .groupBy(F.col("node").alias("b")).agg(F.max(F.struct("common", "pivot")).alias("met")))
+    to_pivot = compared(most.select(F.col("met.pivot").alias("a"), "b"))
     labels = connected_components(_as_edges(to_pivot.where(linked)), "node", "link")
 
-    # Pairs that no pivot has joined yet, within reach of each other by their distances to the pivot.
-    known = to_pivot.select(F.col("a").alias("pivot"), F.col("b").alias("node"), (1 - F.col("shared") / F.col("union")).alias("far"))
-    rest = (members.join(known, ["pivot", "node"], "left").join(labels, "node", "left")
-            .join(nodes.select("node", "n"), "node").select("region", "node", "n", "far", F.coalesce("label", "node").alias("label")))
+    # Pairs that no pivot has joined yet, within reach of each other by their distances to the pivot. The first
+    # shingle that two linked sets share leaves enough others after it in both.
+    known = to_pivot.select(F.col("a").alias("near"), F.col("b").alias("node"), (1 - F.col("shared") / F.col("union")).alias("far"))
+    rest = (members.join(known.join(labels, "node", "full"), "node", "left")
+            .select("region", "node", "n", "left", F.when(F.col("near") == F.col("pivot"), F.col("far")).alias("far"),
+                    F.coalesce("label", "node").alias("label")))
     x, y = rest.alias("x"), rest.alias("y")
+    left = F.least("x.left", "y.left")
     within = F.coalesce(F.abs(F.col("x.far") - F.col("y.far")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     near = ((F.col("x.region") == F.col("y.region")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.label") != F.col("y.label"))
-            & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+            & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (left >= least_shared(F.col("x.n"), F.col("y.n"))))
     # A pair out of reach in one region is out of reach in all, so it loses nothing if only some regions tell.
     others = (x.join(y, near).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-              .agg(F.min(within).alias("within"), F.count("*").alias("common")).where("within"))
-    links = to_pivot.where(linked).unionByName(compared(likely(others)).where(linked))
+              .agg(F.min(within).alias("within"), (F.count("*") - 1 + F.min(left)).alias("most"),
+                   F.first(least_shared(F.col("x.n"), F.col("y.n"))).alias("least"))
+              .where("within and most >= least").select("a", "b"))
+    links = to_pivot.where(linked).unionByName(compared(others).where(linked))
     labels = connected_components(_as_edges(links), "node", "link")
 
     grouped = found.join(labels, "node", "left").select(
