@@ -29,7 +29,7 @@ def customer_rfm_scores(orders: DataFrame, customers: DataFrame, calendar: DataF
     the calendar and their customer is known. The best customers sort last:
     recency descending, frequency and monetary ascending, ties by customer id.
     """
-    current = latest_versions(orders).select("order_id", "customer_id", "date_key", "total_amount")
+    current = latest_versions(orders, columns=["customer_id", "date_key", "total_amount"])
     kept = current.join(F.broadcast(calendar.select("date_key", "date_value")), "date_key") \
         .join(customers.select("customer_id"), "customer_id", "left_semi")
     measures = kept.groupBy("customer_id").agg(

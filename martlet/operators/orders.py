@@ -15,14 +15,18 @@ ORDER_COLUMNS = ["order_id", "customer_id", "date_key", "status", "subtotal", "t
                  "shipping", "total_amount", "updated_at"]
 
 
-def latest_versions(rows: DataFrame, key: str = "order_id", version: str = "updated_at") -> DataFrame:
+def latest_versions(rows: DataFrame, key: str = "order_id", version: str = "updated_at",
+                    columns: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest version column.
 
-    Runs as a hash aggregate of ``max_by``, which keeps one partial winner per
-    key and map task, so a key with very many versions never gathers all of
-    them in one task and no sort is needed.
+    ``columns`` names the columns to return beside the key (all by default);
+    only these and the version are read and shuffled.
+
+    Runs as an aggregate of ``max_by``, which keeps one partial winner per key
+    and map task, so a key with very many versions never gathers all of them
+    in one task.
     """
-    cols = [c for c in rows.columns if c != key]
+    cols = [c for c in (columns or rows.columns) if c != key]
     winner = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version))
     return (rows.where(F.col(key).isNotNull())
             .groupBy(key).agg(winner.alias("_w"))

@@ -46,7 +46,7 @@ def customer_activity(orders: DataFrame, logins: DataFrame, customers: DataFrame
     """
     days = F.broadcast(calendar.select("date_key", "date_value").where(F.col("date_value") <= F.lit(as_of)))
     span = calendar.where(F.col("date_value") <= F.lit(as_of)).count()
-    cur = latest_versions(orders).select("customer_id", "date_key", "total_amount").join(days, "date_key")
+    cur = latest_versions(orders, columns=["customer_id", "date_key", "total_amount"]).join(days, "date_key")
     o = cur.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("total_amount"), F.lit(Decimal(0))).cast("double").alias("spend"),
@@ -97,7 +97,7 @@ def customer_segments(activity: DataFrame, k: int = 4, max_iter: int = 100, tol:
 
 def purchases(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """(customer_id, product_id, units) over the lines of current orders, known products only."""
-    owners = latest_versions(orders).select("order_id", "customer_id").where(F.col("customer_id").isNotNull())
+    owners = latest_versions(orders, columns=["customer_id"]).where(F.col("customer_id").isNotNull())
     lines = items.where(F.col("order_id").isNotNull() & (F.col("quantity") > 0)) \
         .select("order_id", "product_id", "quantity")
     return (lines.join(owners, "order_id")
@@ -135,7 +135,7 @@ def churn_training_set(orders: DataFrame, logins: DataFrame, customers: DataFram
     end = cutoff + dt.timedelta(days=horizon_days)
     window = F.broadcast(calendar.select("date_key", "date_value")
                          .where((F.col("date_value") > F.lit(cutoff)) & (F.col("date_value") <= F.lit(end))))
-    active_after = (latest_versions(orders).select("customer_id", "date_key")
+    active_after = (latest_versions(orders, columns=["customer_id", "date_key"])
                     .unionByName(logins.select("customer_id", "date_key"))
                     .join(window, "date_key").select("customer_id").distinct()
                     .withColumn("_active", F.lit(1)))

@@ -73,7 +73,7 @@ def running_revenue_ytd(orders: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def kpi_monthly_current_orders(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Monthly order KPIs over the latest version of each order."""
-    return kpis.kpi_monthly(latest_versions(orders), calendar)
+    return kpis.kpi_monthly(latest_versions(orders, columns=["date_key", "total_amount"]), calendar)
 
 
 def normalised_status(col="status"):
@@ -84,7 +84,7 @@ def normalised_status(col="status"):
 
 def status_mix_monthly(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Current orders per calendar month and normalised status."""
-    current = latest_versions(orders).select("date_key", normalised_status().alias("status"))
+    current = latest_versions(orders, columns=["date_key", "status"]).select("date_key", normalised_status().alias("status"))
     per_day = current.groupBy("date_key", "status").agg(F.count(F.lit(1)).alias("orders"))
     return (per_day.join(F.broadcast(calendar.select("date_key", "year", "month")), "date_key")
             .groupBy("year", "month", "status")

@@ -92,7 +92,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_subtotal_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders whose subtotal disagrees with the sum of their line totals."""
-    return quality.order_subtotal_mismatch(latest_versions(read_table(spark, folder, "fact_order")),
+    return quality.order_subtotal_mismatch(latest_versions(read_table(spark, folder, "fact_order"), columns=["subtotal"]),
                                            read_table(spark, folder, "fact_order_item"))
 
 

@@ -149,3 +149,11 @@ def test_jobs_read_catalog_sources(spark, small_dir):
     read_table(spark, small_dir, "fact_order").write.saveAsTable(ns.qualified("fact_order"))
     via_catalog = [tuple(r) for r in commerce.kpi_monthly(spark, "catalog:catalog_source").collect()]
     assert via_catalog == [tuple(r) for r in commerce.kpi_monthly(spark, small_dir).collect()]
+
+
+def test_latest_versions_read_only_the_named_columns(spark, odd_dir, capsys):
+    feed = read_table(spark, odd_dir, "fact_order")
+    some = latest_versions(feed, columns=["subtotal"])
+    assert sorted(map(str, some.collect())) == sorted(map(str, latest_versions(feed).select("order_id", "subtotal").collect()))
+    some.explain()
+    assert "ReadSchema: struct<order_id:" in (plan := capsys.readouterr().out) and "total_amount" not in plan
