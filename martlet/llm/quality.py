@@ -27,6 +27,9 @@ MEASURES = ("marks_share", "capitals_share", "word_length", "dup_lines_share")
 REACH = 6.0
 LEAST_RANGE = {"marks_share": 0.01, "capitals_share": 0.02, "word_length": 0.5, "dup_lines_share": 0.05}
 
+# Shares are taken as if a text had so many more plain characters or lines: in a short one, a single mark or line says little.
+PLAIN = {"word_chars": 50, "n_lines": 5}
+
 # A source with fewer documents is judged by its language's sketch.
 LEAST_DOCUMENTS = 200
 
@@ -68,7 +71,7 @@ def measure(docs: DataFrame) -> DataFrame:
         *[docs[c] for c in docs.columns], counts.alias("_counts"), line_counts.alias("_lines"),
         removed(r"[#*$%&|<>]+").alias("n_symbols"), removed(r"[!-/:-@\[-`{-~]+").alias("_marks"),
         removed(r"\p{Lu}+").alias("_capitals"))
-    share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+    share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole) + PLAIN.get(whole, 0)), F.lit(0.0))
     return (measured.select(*docs.columns, "_counts.*", "_lines.*", "n_symbols", "_marks", "_capitals")
             .select(*docs.columns, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     share("_marks", "word_chars").alias("marks_share"),
