@@ -1,9 +1,9 @@
 """Quality rules whose thresholds follow each language and source.
 
 Every document gets a few measures. Quantile sketches of them, one per
-language and source, set how far a measure may lie above its usual range;
-small sources use the merged sketch of their language. Nothing here leaves
-Spark's own functions.
+language and source, set how far a measure may lie above its usual range; the
+fewer documents a source has, the more its language's merged sketch counts.
+Nothing here leaves Spark's own functions.
 """
 
 from __future__ import annotations
@@ -25,13 +25,17 @@ MEASURES = ("marks_share", "capitals_share", "word_length", "dup_lines_share")
 # A measure may lie this many interquartile ranges above the upper quartile.
 # The least range keeps rules calm where nearly all documents agree.
 REACH = 6.0
+# Junk in a source raises its upper quartile, but hardly its lowest tenth. So a measure may also lie at most this
+# many times the spread of that tenth, or this many least ranges if that is more, above the lowest tenth.
+LOW_REACH = 16.0
+LOW_RANGES = 8.0
 LEAST_RANGE = {"marks_share": 0.01, "capitals_share": 0.02, "word_length": 0.5, "dup_lines_share": 0.05}
 
 # Shares are taken as if a text had so many more plain characters or lines: in a short one, a single mark or line says little.
 PLAIN = {"word_chars": 50, "n_lines": 5}
 
-# A source with fewer documents is judged by its language's sketch.
-LEAST_DOCUMENTS = 200
+# The language's quantiles count as much as those of so many documents of the source.
+LANGUAGE_WEIGHT = 200
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -86,14 +90,19 @@ def thresholds(measured: DataFrame) -> DataFrame:
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
     by_lang = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
 
-    def highest(sketch: Column, m: str) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + REACH * F.greatest(high - low, F.lit(LEAST_RANGE[m]))).alias(f"{m}_limit")
+    def highest(m: str) -> Column:
+        def quantile(q: float) -> Column:
+            own, of_lang = (F.kll_sketch_get_quantile_double(F.col(f"{side}.{m}"), F.lit(q)) for side in ("own", "of_lang"))
+            return (F.col("n") * own + LANGUAGE_WEIGHT * of_lang) / (F.col("n") + LANGUAGE_WEIGHT)
+
+        lowest, low, lower, upper = map(quantile, (0.02, 0.1, 0.25, 0.75))
+        usual = upper + REACH * F.greatest(upper - lower, F.lit(LEAST_RANGE[m]))
+        bound = low + F.greatest(LOW_REACH * (low - lowest), F.lit(LOW_RANGES * LEAST_RANGE[m]))
+        return F.least(usual, bound).alias(f"{m}_limit")
 
     own, lang = sketches.alias("own"), by_lang.alias("of_lang")
-    pick = lambda m: F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(f"own.{m}")).otherwise(F.col(f"of_lang.{m}"))
     return own.join(lang, F.col("own.lang").eqNullSafe(F.col("of_lang.lang"))).select(
-        F.col("own.lang").alias("lang"), "source", *[highest(pick(m), m) for m in MEASURES])
+        F.col("own.lang").alias("lang"), "source", *[highest(m) for m in MEASURES])
 
 
 def verdicts(measured: DataFrame) -> DataFrame:
