@@ -1,4 +1,4 @@
-"""Line de-duplication over windows of three lines, with Spark's own functions only."""
+"""De-duplication over windows of three lines or pieces of long lines, with Spark's own functions only."""
 
 from __future__ import annotations
 
@@ -9,12 +9,33 @@ from martlet.llm.common import let, with_text
 
 WINDOW = 3
 
+# Longer lines are cut into pieces of at most so many characters, so that a long passage fills a window on any number of lines.
+LONGEST = 100
+# A piece ends with a sentence if that has 20 characters or more, else after a word, else anywhere.
+PIECE = (r"(?s)\x20*+(?:.{19,%d}?(?:[.!?](?:\s++|\z)|[\u3002\uFF01\uFF1F]\s*+)|.{1,%d}(?:\s++|\z)|.{1,%d})"
+         % (LONGEST - 1, LONGEST, LONGEST))
 
-def line_windows(lines: Column) -> Column:
-    """Two hashes of each run of three non-blank lines, and the positions of those lines."""
-    stripped = F.transform(lines, lambda line, i: F.struct(F.trim(line).alias("line"), i.alias("i")))
-    hashed = F.transform(F.filter(stripped, lambda s: s["line"] != ""), lambda s: F.struct(
-        F.xxhash64(s["line"]).alias("a"), F.xxhash64(s["line"], F.lit(1)).alias("b"), s["i"].alias("i")))
+
+def pieces(text: Column) -> Column:
+    """The lines of a text, long ones in pieces, each with the number of its line."""
+    def cut(line: Column, i: Column) -> Column:
+        parts = F.when(F.length(F.trim(line)) > LONGEST, F.regexp_extract_all(line, F.lit(PIECE), F.lit(0))).otherwise(F.array(line))
+        return F.transform(parts, lambda part: F.struct(part.alias("piece"), i.alias("line")))
+
+    return F.flatten(F.transform(F.split(text, "\n"), cut))
+
+
+def joined_pieces(kept: Column) -> Column:
+    """The text of the pieces that are left, with line breaks between pieces of different lines."""
+    return F.array_join(F.transform(kept, lambda p, k: F.when(
+        F.get(kept, k - 1)["line"] != p["line"], F.concat(F.lit("\n"), p["piece"])).otherwise(p["piece"])), "")
+
+
+def piece_windows(found: Column) -> Column:
+    """Two hashes of each run of three non-blank pieces, and the positions of those pieces."""
+    stripped = F.transform(found, lambda p, i: F.struct(F.trim(p["piece"]).alias("piece"), i.alias("i")))
+    hashed = F.transform(F.filter(stripped, lambda s: s["piece"] != ""), lambda s: F.struct(
+        F.xxhash64(s["piece"]).alias("a"), F.xxhash64(s["piece"], F.lit(1)).alias("b"), s["i"].alias("i")))
 
     def windows(h: Column) -> Column:
         run = lambda part, i: [F.get(h, i + k)[part] for k in range(WINDOW)]
@@ -26,19 +47,21 @@ def line_windows(lines: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove every three-line window that occurred before; adds ``n_lines`` and ``n_removed``.
+    """Remove every window of three lines that occurred before; adds ``n_lines`` and ``n_removed``.
 
-    Lines are compared without the spaces around them, and blank lines do not
-    count. The first occurrence is that of the lowest ``doc_id`` (null first),
-    then the lowest position; later ones lose all lines that they cover. Texts
-    of under three lines stay whole, a null text becomes empty, and repeated
-    rows count as one document, so they do not remove each other. Other
+    Each piece of a line of over 100 characters counts as a line here. Lines are
+    compared without the spaces around them, and blank lines do not count. The
+    first occurrence is that of the lowest ``doc_id`` (null first), then the
+    lowest position; later ones lose all that they cover. A line that loses only
+    some pieces stays with the others; ``n_removed`` counts the lines that are
+    gone. Texts of under three pieces stay whole, a null text becomes empty, and
+    repeated rows count as one document, so they do not remove each other. Other
     columns pass through, except the two that are added.
     """
     docs = with_text(docs).drop("n_lines", "n_removed")
     row_key = F.xxhash64("text")
     # Only fingerprints of windows travel; each costs a few bytes, however long its lines are.
-    found = (docs.select("doc_id", row_key.alias("key"), F.explode(line_windows(F.split("text", "\n"))).alias("w"))
+    found = (docs.select("doc_id", row_key.alias("key"), F.explode(piece_windows(pieces(F.col("text")))).alias("w"))
              .select("doc_id", "key", "w.*"))
     place = F.struct("doc_id", "key", F.col("at")[0].alias("i"))
     repeated = (found.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -48,9 +71,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                .withColumnsRenamed({"doc_id": "_of", "key": "_key"}))
     joined = docs.withColumn("_text_key", row_key).join(
         covered, docs["doc_id"].eqNullSafe(F.col("_of")) & (F.col("_text_key") == F.col("_key")), "left")
-    lines = F.split(docs["text"], "\n")
-    left = let(lines, lambda x: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("_covered")), lambda i: F.get(x, i)), "\n"))
-    kept = F.when(F.col("_covered").isNull(), docs["text"]).otherwise(left).alias("text")
-    return joined.select(*[kept if c == "text" else docs[c] for c in docs.columns], F.size(lines).alias("n_lines"),
-                         F.coalesce(F.size("_covered"), F.lit(0)).alias("n_removed"))
+    left = let(let(pieces(docs["text"]), lambda x: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("_covered")), lambda i: F.get(x, i))), lambda kept: F.struct(
+            joined_pieces(kept).alias("text"), F.size(F.array_distinct(F.transform(kept, lambda p: p["line"]))).alias("n_lines")))
+    whole = F.struct(docs["text"], F.size(F.split(docs["text"], "\n")).alias("n_lines"))
+    result = joined.select(*[docs[c] for c in docs.columns if c != "text"], F.size(F.split(docs["text"], "\n")).alias("n_lines"),
+                           F.when(F.col("_covered").isNull(), whole).otherwise(left).alias("_left"))
+    return result.select(*[F.col("_left.text") if c == "text" else F.col(c) for c in docs.columns],
+                         "n_lines", (F.col("n_lines") - F.col("_left.n_lines")).alias("n_removed"))
