@@ -23,8 +23,8 @@ from martlet.llm.shingles import word_hashes
 FEATURES = 1 << 18
 # Items are searched in blocks of this many, each with a latent space of as many dimensions.
 BLOCK = 256
-# Lengths of the passages in words; each begins half a length after the one before.
-PASSAGES = (16, 32, 64)
+# Words in the shortest passages; lengths double up to the longest item. Each passage begins half a length after the one before.
+SHORTEST = 16
 LEAST_COSINE = 0.5
 # Share of an item's words that a document has in the same order, near the passage.
 LEAST_COMMON = 0.6
@@ -118,6 +118,9 @@ class Search:
         self.items = [{**i, "words": split_words(i["text"].lower())} for i in items]
         self.vocabulary, self.targets = vocabulary, vocabulary.vectors([i["text"] for i in items]) @ basis
         self.basis = basis * vocabulary.weights[vocabulary.used, None]
+        self.lengths = [SHORTEST]
+        while self.lengths[-1] < max(len(i["words"]) for i in self.items):
+            self.lengths.append(2 * self.lengths[-1])
 
     def candidates(self, texts: list[str]) -> dict[tuple[int, int], tuple[float, int, int]]:
         """For each text and item that may match: the best cosine, and the passage's first and last word in the text."""
@@ -128,13 +131,13 @@ class Search:
         squares, columns = self.vocabulary.weights[found].astype(np.float64)**2, self.vocabulary.column[found]
         mass, inside = (np.concatenate([[0], np.cumsum(x)]) for x in (squares, np.where(columns >= 0, squares, 0)))
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for length in PASSAGES:
+        for length in self.lengths:
             starts = np.flatnonzero(at % (length // 2) == 0)
             stops = np.minimum(starts + length, ends[owner[starts]])
             size = np.maximum(mass[stops] - mass[starts], 1e-9)
             # A cosine is at most the share of a passage that lies on the items' own words.
             hopeful = np.flatnonzero(inside[stops] - inside[starts] >= LEAST_COSINE**2 * size)
-            for part in np.array_split(hopeful, len(hopeful) // 2000 + 1):
+            for part in np.array_split(hopeful, len(hopeful) * length // 128_000 + 1):
                 if not len(part):
                     continue
                 known = [(c := columns[a:b])[c >= 0] for a, b in zip(starts[part], stops[part])]
