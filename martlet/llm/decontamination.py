@@ -122,15 +122,15 @@ class Search:
         while self.lengths[-1] < max(len(i["words"]) for i in self.items):
             self.lengths.append(2 * self.lengths[-1])
 
-    def candidates(self, texts: list[str]) -> dict[tuple[int, int], tuple[float, int, int]]:
-        """For each text and item that may match: the best cosine, and the passage's first and last word in the text."""
+    def candidates(self, texts: list[str]) -> dict[tuple[int, int], list[tuple[float, int, int]]]:
+        """For each text and item that may match: the cosine of each close passage, and where it begins and ends in the text's words."""
         found, ends = features(texts)
         begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         owner = np.searchsorted(ends, np.arange(len(found)), "right")
         at = np.arange(len(found)) - begins[owner]
         squares, columns = self.vocabulary.weights[found].astype(np.float64)**2, self.vocabulary.column[found]
         mass, inside = (np.concatenate([[0], np.cumsum(x)]) for x in (squares, np.where(columns >= 0, squares, 0)))
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        close: dict[tuple[int, int], list[tuple[float, int, int]]] = {}
         for length in self.lengths:
             starts = np.flatnonzero(at % (length // 2) == 0)
             stops = np.minimum(starts + length, ends[owner[starts]])
@@ -146,21 +146,23 @@ class Search:
                 cosines = latent @ self.targets.T / np.sqrt(size[part])[:, None]
                 for row, item in np.argwhere(cosines >= LEAST_COSINE):
                     a, b, doc = starts[part[row]], stops[part[row]], owner[starts[part[row]]]
-                    new = float(cosines[row, item]), int(a - begins[doc]), int(b - begins[doc])
-                    best[doc, item] = max(best.get((doc, item), new), new)
-        return best
+                    close.setdefault((doc, item), []).append((float(cosines[row, item]), int(a - begins[doc]), int(b - begins[doc])))
+        return close
 
     def leaks(self, doc_ids: list[int | None], texts: list[str]) -> Iterator[tuple]:
         words: dict[int, list[str]] = {}
-        for (doc, item), (cosine, start, stop) in sorted(self.candidates(texts).items()):
+        for (doc, item), passages in sorted(self.candidates(texts).items()):
             if doc not in words:
                 words[doc] = split_words(texts[doc].lower())
             target = self.items[item]
-            near = words[doc][max(0, start - len(target["words"])):stop + len(target["words"])]
-            common = common_words(target["words"], near) / len(target["words"])
-            answer = split_words((target.get("answer") or "").lower())
-            if common >= LEAST_COMMON and set(answer) <= set(near):
-                yield doc_ids[doc], target["item_id"], min(cosine, 1.0), common
+            answer = set(split_words((target.get("answer") or "").lower()))
+            # The closest passage may hold the item's words in another order, and a later one the item itself.
+            for cosine, start, stop in sorted(passages, reverse=True):
+                near = words[doc][max(0, start - len(target["words"])):stop + len(target["words"])]
+                common = common_words(target["words"], near) / len(target["words"])
+                if common >= LEAST_COMMON and answer <= set(near):
+                    yield doc_ids[doc], target["item_id"], min(cosine, 1.0), common
+                    break
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
