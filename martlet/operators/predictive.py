@@ -36,16 +36,20 @@ ACTIVITY_FEATURES = ["orders", "spend", "recency_days", "login_days", "logins",
 
 
 def customer_activity(orders: DataFrame, logins: DataFrame, customers: DataFrame, calendar: DataFrame,
-                      as_of: dt.date) -> DataFrame:
+                      as_of: dt.date, lookback_days: int | None = None) -> DataFrame:
     """Per known customer: activity features from orders and logins on or before ``as_of``.
 
+    ``lookback_days`` limits them to as many days up to ``as_of``, so that features of two days compare.
     orders and spend use the latest version of each order; recency_days is
     the days since the last order or login (the calendar length if none);
     login_days counts distinct days with a login; tenure_days counts days
     since the first activity.
     """
-    days = F.broadcast(calendar.select("date_key", "date_value").where(F.col("date_value") <= F.lit(as_of)))
-    span = calendar.where(F.col("date_value") <= F.lit(as_of)).count()
+    past = calendar.where(F.col("date_value") <= F.lit(as_of))
+    if lookback_days is not None:
+        past = past.where(F.col("date_value") > F.lit(as_of - dt.timedelta(days=lookback_days)))
+    days = F.broadcast(past.select("date_key", "date_value"))
+    span = past.count()
     cur = latest_versions(orders, columns=["customer_id", "date_key", "total_amount"]).join(days, "date_key")
     o = cur.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -128,14 +132,14 @@ def product_recommendations(bought: DataFrame, k: int = 10, rank: int = 16, reg:
 
 
 def churn_training_set(orders: DataFrame, logins: DataFrame, customers: DataFrame, calendar: DataFrame,
-                       cutoff: dt.date, horizon_days: int) -> DataFrame:
+                       cutoff: dt.date, horizon_days: int, lookback_days: int | None = None) -> DataFrame:
     """Features as of ``cutoff`` and label 1 when a customer active before it is inactive for the horizon."""
-    feats = customer_activity(orders, logins, customers, calendar, cutoff) \
+    feats = customer_activity(orders, logins, customers, calendar, cutoff, lookback_days) \
         .where((F.col("orders") > 0) | (F.col("logins") > 0))
     end = cutoff + dt.timedelta(days=horizon_days)
     window = F.broadcast(calendar.select("date_key", "date_value")
                          .where((F.col("date_value") > F.lit(cutoff)) & (F.col("date_value") <= F.lit(end))))
-    active_after = (latest_versions(orders, columns=["customer_id", "date_key"])
+    active_after = (latest_versions(orders, columns=["customer_id", "date_key"]).select("customer_id", "date_key")
                     .unionByName(logins.select("customer_id", "date_key"))
                     .join(window, "date_key").select("customer_id").distinct()
                     .withColumn("_active", F.lit(1)))

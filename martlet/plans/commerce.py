@@ -270,9 +270,10 @@ def churn_risk_scores(spark: SparkSession, folder: str, horizon_days: int = 90,
     cal = calendar(spark, end, days)
     cutoff = end - dt.timedelta(days=horizon_days)
     tables = [read_table(spark, folder, n) for n in ("fact_order", "fact_login", "dim_customer")]
-    training = predictive.churn_training_set(*tables, cal, cutoff, horizon_days)
+    lookback = days - horizon_days
+    training = predictive.churn_training_set(*tables, cal, cutoff, horizon_days, lookback)
     model = predictive.churn_model(training)
-    return predictive.churn_scores(model, predictive.customer_activity(*tables, cal, end))
+    return predictive.churn_scores(model, predictive.customer_activity(*tables, cal, end, lookback))
 
 
 def revenue_forecast(spark: SparkSession, folder: str, horizon: int = 28, end=REPORT_END,

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from martlet.functions.dates import build_calendar
 from martlet.operators import predictive
 
 
@@ -80,6 +81,21 @@ def test_churn_model_ranks_held_out_customers(spark):
     assert all(0.0 <= r.churn_risk <= 1.0 for r in risks)
 
 
+def test_churn_labels_and_features(spark):
+    calendar = build_calendar(spark, dt.date(2024, 4, 9), 100)
+    at = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame(
+        [(1, 1, 20240210, "open", at), (1, 1, 20240210, "completed", at + dt.timedelta(days=1)), (2, 2, 20240320, "open", at)],
+        "order_id bigint, customer_id bigint, date_key int, status string, updated_at timestamp_ntz").withColumn(
+            "total_amount", F.lit(5).cast("decimal(18,2)"))
+    logins = spark.createDataFrame([(1, 20240105), (2, 20240301), (3, 20240302), (3, 20240401), (4, 20240405)],
+                                   "customer_id bigint, date_key int")
+    customers = spark.createDataFrame([(i,) for i in range(1, 6)], "customer_id bigint")
+    rows = predictive.churn_training_set(orders, logins, customers, calendar, dt.date(2024, 3, 10), 30, 40).collect()
+    # Customer 1 logged in before the look-back and never came back; 4 and 5 did nothing up to the cut-off.
+    assert {r.customer_id: (r.orders, r.logins, r.label) for r in rows} == {1: (1, 0, 1), 2: (0, 1, 0), 3: (0, 1, 0)}
+
+
 def _series(spark, days, spike=None):
     start = dt.date(2024, 1, 1)
     rows = []
