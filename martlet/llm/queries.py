@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import bpe, decontamination, jaccard, lines, quality, secrets, substrings, token_files, toxicity
+from martlet.llm import bpe, decontamination, jaccard, lines, personal, quality, secrets, substrings, token_files, toxicity
 from martlet.sources.tables import read_table
 
 
@@ -65,3 +65,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur twice."""
     return substrings.removal_digests(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal.personal_data_digests(read_table(spark, folder, "documents"))
