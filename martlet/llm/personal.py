@@ -80,14 +80,18 @@ OTHERS = (
 )
 
 
-def running_sums(values: Column) -> Column:
+def running_sums(numbers: Column) -> Column:
     """The sum of some numbers up to each of them."""
     total = lambda part: F.aggregate(part, F.lit(0).cast("long"), lambda a, b: a + b)
-    block = lambda k: F.slice(values, k * BLOCK + 1, F.lit(BLOCK))
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int")), lambda k: total(block(k)))
-    before = F.aggregate(blocks, F.array(F.lit(0).cast("long")), lambda sums, b: F.concat(sums, F.array(F.element_at(sums, -1) + b)))
-    return let(before, lambda sums: F.transform(values, lambda _, i: F.get(sums, F.floor(i / BLOCK).cast("int")) + total(
-        F.slice(values, F.floor(i / BLOCK).cast("int") * BLOCK + 1, i % BLOCK + 1))))
+    block_of = lambda i: F.floor(i / BLOCK).cast("int")
+
+    def sums(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), block_of(F.size(values))), lambda k: total(F.slice(values, k * BLOCK + 1, F.lit(BLOCK))))
+        before = F.aggregate(blocks, F.array(F.lit(0).cast("long")), lambda found, b: F.concat(found, F.array(F.element_at(found, -1) + b)))
+        return let(before, lambda starts: F.transform(values, lambda _, i: F.get(starts, block_of(i)) + total(
+            F.slice(values, block_of(i) * BLOCK + 1, i % BLOCK + 1))))
+
+    return let(numbers, sums)
 
 
 def spans_of(text: Column, kind: Kind, rank: int) -> Column:
