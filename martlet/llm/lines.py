@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.common import let, with_text
+from martlet.llm.common import let, with_text, written
 
 WINDOW = 3
 
+# Common windows are dealt to several tasks.
+COMMON, SALTS = 2000, 32
+
 # Longer lines are cut into pieces of at most so many characters, so that a long passage fills a window on any number of lines.
 LONGEST = 100
 # A piece ends with a sentence if that has 20 characters or more, else after a word, else anywhere.
@@ -31,21 +34,40 @@ def joined_pieces(kept: Column) -> Column:
         F.get(kept, k - 1)["line"] != p["line"], F.concat(F.lit("\n"), p["piece"])).otherwise(p["piece"])), "")
 
 
+def filled(found: Column) -> Column:
+    """The positions of the pieces that are not blank."""
+    return F.filter(F.transform(found, lambda p, i: F.when(F.trim(p["piece"]) != "", i)), lambda i: i.isNotNull())
+
+
 def piece_windows(found: Column) -> Column:
-    """Two hashes of each run of three non-blank pieces, and the positions of those pieces."""
-    stripped = F.transform(found, lambda p, i: F.struct(F.trim(p["piece"]).alias("piece"), i.alias("i")))
-    hashed = F.transform(F.filter(stripped, lambda s: s["piece"] != ""), lambda s: F.struct(
-        F.xxhash64(s["piece"]).alias("a"), F.xxhash64(s["piece"], F.lit(1)).alias("b"), s["i"].alias("i")))
+    """Two hashes of each run of three non-blank pieces, and the number of its first piece among those."""
+    stripped = F.filter(F.transform(found, lambda p: F.trim(p["piece"])), lambda piece: piece != "")
+    hashed = F.transform(stripped, lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
 
     def windows(h: Column) -> Column:
         run = lambda part, i: [F.get(h, i + k)[part] for k in range(WINDOW)]
         return F.slice(F.transform(h, lambda _, i: F.struct(
-            F.xxhash64(*run("a", i)).alias("a"), F.xxhash64(*run("b", i)).alias("b"), F.array(*run("i", i)).alias("at"))),
+            F.xxhash64(*run("a", i)).alias("a"), F.xxhash64(*run("b", i)).alias("b"), i.alias("i"))),
             1, F.greatest(F.size(h) - WINDOW + 1, F.lit(0)))
 
     return let(hashed, windows)
 
 
+def later_windows(found: DataFrame) -> DataFrame:
+    """``doc_id``, ``key`` and ``i`` of the windows that occurred before."""
+    place = F.struct("doc_id", "key", "i")
+    repeated = written(found.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated-windows")
+    # A window that makes up more than one in COMMON of all repeated ones is dealt to SALTS tasks. There are fewer than COMMON of those.
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    common = repeated.where(F.col("n") > total / COMMON)
+    salt = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "key"), F.lit(SALTS)).cast("int")).otherwise(0)
+    salts = F.when(F.col("n") > total / COMMON, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    marked = found.join(F.broadcast(common.select("a", "b", F.lit(True).alias("common"))), ["a", "b"], "left")
+    return (marked.select("a", "b", salt.alias("salt"), "doc_id", "key", "i")
+            .join(repeated.select("a", "b", F.explode(salts).alias("salt"), "first"), ["a", "b", "salt"])
+            .where(~place.eqNullSafe(F.col("first"))).select("doc_id", "key", "i"))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove every window of three lines that occurred before; adds ``n_lines`` and ``n_removed``.
 
@@ -56,26 +78,24 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     some pieces stays with the others; ``n_removed`` counts the lines that are
     gone. Texts of under three pieces stay whole, a null text becomes empty, and
     repeated rows count as one document, so they do not remove each other. Other
-    columns pass through, except the two that are added.
+    columns pass through, whatever their names, except the two that are added.
     """
     docs = with_text(docs).drop("n_lines", "n_removed")
     row_key = F.xxhash64("text")
     # Only fingerprints of windows travel; each costs a few bytes, however long its lines are.
     found = (docs.select("doc_id", row_key.alias("key"), F.explode(piece_windows(pieces(F.col("text")))).alias("w"))
              .select("doc_id", "key", "w.*"))
-    place = F.struct("doc_id", "key", F.col("at")[0].alias("i"))
-    repeated = (found.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where(~F.col("first").eqNullSafe(F.col("last"))).select("a", "b", "first"))
-    later = found.join(repeated, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
-    covered = (later.groupBy("doc_id", "key").agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("_covered"))
-               .withColumnsRenamed({"doc_id": "_of", "key": "_key"}))
-    joined = docs.withColumn("_text_key", row_key).join(
-        covered, docs["doc_id"].eqNullSafe(F.col("_of")) & (F.col("_text_key") == F.col("_key")), "left")
-    left = let(let(pieces(docs["text"]), lambda x: F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("_covered")), lambda i: F.get(x, i))), lambda kept: F.struct(
-            joined_pieces(kept).alias("text"), F.size(F.array_distinct(F.transform(kept, lambda p: p["line"]))).alias("n_lines")))
-    whole = F.struct(docs["text"], F.size(F.split(docs["text"], "\n")).alias("n_lines"))
-    result = joined.select(*[docs[c] for c in docs.columns if c != "text"], F.size(F.split(docs["text"], "\n")).alias("n_lines"),
-                           F.when(F.col("_covered").isNull(), whole).otherwise(left).alias("_left"))
-    return result.select(*[F.col("_left.text") if c == "text" else F.col(c) for c in docs.columns],
-                         "n_lines", (F.col("n_lines") - F.col("_left.n_lines")).alias("n_removed"))
+    starts = later_windows(found).groupBy("doc_id", "key").agg(F.collect_set("i").alias("starts")).alias("later")
+    texts = docs.select(F.struct("*").alias("doc"), row_key.alias("key")).alias("texts")
+    joined = texts.join(starts, F.col("doc.doc_id").eqNullSafe(F.col("later.doc_id")) & (F.col("texts.key") == F.col("later.key")), "left")
+
+    text = F.col("doc.text")
+    covered = F.flatten(F.transform("starts", lambda i: F.sequence(i, i + WINDOW - 1)))
+    gone = lambda found: let(filled(found), lambda places: F.transform(F.array_distinct(covered), lambda i: F.get(places, i)))
+    kept = lambda found: F.transform(F.array_except(F.sequence(F.lit(0), F.size(found) - 1), gone(found)), lambda i: F.get(found, i))
+    left = let(let(pieces(text), kept), lambda kept: F.struct(
+        joined_pieces(kept).alias("text"), F.size(F.array_distinct(F.transform(kept, lambda p: p["line"]))).alias("n_lines")))
+    n_lines = F.size(F.split(text, "\n"))
+    result = joined.select("doc", n_lines.alias("n_lines"), F.when(F.col("starts").isNull(), F.struct(text, n_lines.alias("n_lines"))).otherwise(left).alias("left"))
+    return result.select(*[F.col("left.text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
+                         "n_lines", (F.col("n_lines") - F.col("left.n_lines")).alias("n_removed"))

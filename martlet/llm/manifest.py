@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.common import written
+from martlet.llm.common import broadcast_if_small, written
 from martlet.operators.ranking import dense_positions
 
 CHILDREN = 16
@@ -152,7 +152,7 @@ def prove_documents(docs: DataFrame, seen: Column | None = None) -> DataFrame:
         (F.lit(None).cast("string") if seen is None else seen).alias("seen")), "merkle-leaves")
     placed = dense_positions(rows, [F.col(c) for c in ("tree", "id", "node", "seen")])
     sizes = placed.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    runs = grown(placed.join(sizes, "tree").withColumn("at", F.col("position") - F.col("first")))
+    runs = grown(placed.join(broadcast_if_small(sizes), "tree").withColumn("at", F.col("position") - F.col("first")))
 
     sources = dense_positions(runs.where("run = 0").select("tree", "root"), [F.col("tree")])
     top = proven(grown(sources.select(
@@ -160,8 +160,10 @@ def prove_documents(docs: DataFrame, seen: Column | None = None) -> DataFrame:
         F.col("position").alias("id"), F.lit(None).cast("string").alias("seen"))).withColumn("subroot", F.col("root")))
     tops = sources.select("tree", F.col("position").alias("id")).join(top.select("id", F.col("root").alias("top"), "beside"), "id")
     whole = runs.join(tops, "tree").select(
-        "tree", "size", "log", "ids", "seen", F.col("root").alias("subroot"), F.col("top").alias("root"), F.concat("above", "beside").alias("above"))
-    return proven(whole).select(F.col("id").alias("doc_id"), "leaf", "seen", "subroot", "root", "beside")
+        "run", "tree", "size", "log", "ids", "seen", F.col("root").alias("subroot"), F.col("top").alias("root"), F.concat("above", "beside").alias("above"))
+    # Proofs are far larger than logs, so the runs are dealt to as many tasks as there may be.
+    dealt = whole.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tree", "run")
+    return proven(dealt).select(F.col("id").alias("doc_id"), "leaf", "seen", "subroot", "root", "beside")
 
 
 def folded(leaf: Column, beside: Column) -> Column:
