@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -21,8 +22,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
 LETTERS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
+# Up to this length, sums modulo 2^64 tell any stretches apart but by chance. Texts can be made on purpose whose
+# longer stretches have equal sums.
+LONGEST = 200
+
+
 class Rolling:
-    """Hashes of any stretches of a byte string, each in constant time."""
+    """Hashes of any stretches of a byte string of up to :data:`LONGEST` bytes, each in constant time."""
 
     def __init__(self, data: np.ndarray):
         def powers(base: int) -> np.ndarray:
@@ -38,6 +44,11 @@ class Rolling:
         return mixed((self.sums[stops] - self.sums[starts]) * self.scale[starts])
 
 
+def long_hashes(data: np.ndarray, starts: Iterable[int], stops: Iterable[int]) -> np.ndarray:
+    """Hashes of stretches of any length, each of which is read."""
+    return np.array([int.from_bytes(hashlib.blake2b(data[a:b], digest_size=8).digest(), "little") for a, b in zip(starts, stops)], np.uint64)
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word of all texts in order, ASCII letters in lower case, and where each text's words end.
 
@@ -48,7 +59,10 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     gap = GAPS[data]
     after_gap = np.concatenate([[True], gap[:-1]])
     starts, stops = np.flatnonzero(~gap & after_gap), np.flatnonzero(gap & ~after_gap)
-    return Rolling(data).hashes(starts, stops), np.searchsorted(starts, np.cumsum(lengths + 1))
+    hashes = Rolling(data).hashes(starts, stops)
+    long = np.flatnonzero(stops - starts > LONGEST)
+    hashes[long] = long_hashes(data, starts[long], stops[long])
+    return hashes, np.searchsorted(starts, np.cumsum(lengths + 1))
 
 
 def shingle_sets(texts: list[str], size: int = 5) -> Iterator[np.ndarray]:

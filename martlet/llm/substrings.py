@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.common import shared_folder, with_text
-from martlet.llm.shingles import Rolling
+from martlet.llm.shingles import LONGEST, Rolling, long_hashes
 
-LENGTH = 200
+LENGTH = LONGEST
 
 # A perfect difference set: each distance modulo PERIOD is the difference of two members.
 COVER = np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109])
@@ -56,13 +57,14 @@ class Pack:
         self.rolling = Rolling(self.data)
         self.answers = [row[c] for c in ("copies", "tuples", "prefixes") if c in row]
 
+    @cached_property
     def texts(self) -> np.ndarray:
         """A name for each whole text."""
-        return self.rolling.hashes(self.starts, self.stops)
+        return long_hashes(self.data, self.starts, self.stops)
 
     def copies(self) -> tuple[np.ndarray, np.ndarray]:
         """Which documents have an equal elsewhere, and which of those are not its first occurrence."""
-        names, at, which = np.unique(self.texts(), return_index=True, return_inverse=True)
+        names, at, which = np.unique(self.texts, return_index=True, return_inverse=True)
         again, first = read_answer(self.answers[0], len(names))
         own = np.bincount(which, minlength=len(names)) > 1
         return (again | own)[which], ~(first[which] & (at[which] == np.arange(len(which))))
@@ -190,7 +192,7 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
 
     buckets = max(tasks, size // (NAMES_A_TASK * 10))
     # A tuple's name only sorts out what cannot repeat, so half of it will do within its bucket.
-    for names_of, column, width in ((Pack.texts, "copies", "<u8"), (Pack.tuples, "tuples", "<u4"), (Pack.prefixes, "prefixes", "<u8")):
+    for names_of, column, width in ((lambda pack: pack.texts, "copies", "<u8"), (Pack.tuples, "tuples", "<u4"), (Pack.prefixes, "prefixes", "<u8")):
         packs = answered(packs, names_of, column, buckets, width)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
