@@ -68,7 +68,7 @@ def later_windows(found: DataFrame) -> DataFrame:
             .where(~place.eqNullSafe(F.col("first"))).select("doc_id", "key", "i"))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, most: float = 1.0) -> DataFrame:
     """Remove every window of three lines that occurred before; adds ``n_lines`` and ``n_removed``.
 
     Each piece of a line of over 100 characters counts as a line here. Lines are
@@ -77,8 +77,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     lowest position; later ones lose all that they cover. A line that loses only
     some pieces stays with the others; ``n_removed`` counts the lines that are
     gone. Texts of under three pieces stay whole, a null text becomes empty, and
-    repeated rows count as one document, so they do not remove each other. Other
-    columns pass through, whatever their names, except the two that are added.
+    repeated rows count as one document, so they do not remove each other. A text
+    that would lose more than the share ``most`` of its characters stays whole: it
+    is a copy, not a text with borrowed passages. Other columns pass through, whatever their names, except the two that are added.
     """
     docs = with_text(docs).drop("n_lines", "n_removed")
     row_key = F.xxhash64("text")
@@ -96,6 +97,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     left = let(let(pieces(text), kept), lambda kept: F.struct(
         joined_pieces(kept).alias("text"), F.size(F.array_distinct(F.transform(kept, lambda p: p["line"]))).alias("n_lines")))
     n_lines = F.size(F.split(text, "\n"))
-    result = joined.select("doc", n_lines.alias("n_lines"), F.when(F.col("starts").isNull(), F.struct(text, n_lines.alias("n_lines"))).otherwise(left).alias("left"))
+    whole = F.struct(text.alias("text"), n_lines.alias("n_lines"))
+    enough = let(left, lambda cut: F.when(F.length(cut["text"]) < (1 - most) * F.length(text), whole).otherwise(cut))
+    result = joined.select("doc", n_lines.alias("n_lines"), F.when(F.col("starts").isNull(), whole).otherwise(enough).alias("left"))
     return result.select(*[F.col("left.text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
                          "n_lines", (F.col("n_lines") - F.col("left.n_lines")).alias("n_removed"))
