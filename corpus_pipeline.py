@@ -27,8 +27,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop three-line passages that occurred before; ``n_chars`` follows the text."""
-    left = drop_repeated_lines(docs).select(docs.columns)
+    """Drop three-line passages that occurred before; ``n_chars`` follows the text.
+
+    Texts of which three quarters occurred before are copies. They stay whole, so that the next stage knows them.
+    """
+    left = drop_repeated_lines(docs, most=0.75).select(docs.columns)
     return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
