@@ -40,17 +40,15 @@ def filled(found: Column) -> Column:
 
 
 def piece_windows(found: Column) -> Column:
-    """Two hashes of each run of three non-blank pieces, and the number of its first piece among those."""
+    """For each run of three non-blank pieces: a hash of all, one of the first, and the number of that among them."""
     stripped = F.filter(F.transform(found, lambda p: F.trim(p["piece"])), lambda piece: piece != "")
-    hashed = F.transform(stripped, lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
 
-    def windows(h: Column) -> Column:
-        run = lambda part, i: [F.get(h, i + k)[part] for k in range(WINDOW)]
-        return F.slice(F.transform(h, lambda _, i: F.struct(
-            F.xxhash64(*run("a", i)).alias("a"), F.xxhash64(*run("b", i)).alias("b"), i.alias("i"))),
-            1, F.greatest(F.size(h) - WINDOW + 1, F.lit(0)))
+    def windows(hashes: Column) -> Column:
+        return F.slice(F.transform(hashes, lambda h, i: F.struct(
+            F.xxhash64(F.slice(hashes, i + 1, F.lit(WINDOW))).alias("a"), h.alias("b"), i.alias("i"))),
+            1, F.greatest(F.size(hashes) - WINDOW + 1, F.lit(0)))
 
-    return let(hashed, windows)
+    return let(F.transform(stripped, lambda piece: F.xxhash64(piece)), windows)
 
 
 def later_windows(found: DataFrame) -> DataFrame:
@@ -83,9 +81,9 @@ def drop_repeated_lines(docs: DataFrame, most: float = 1.0) -> DataFrame:
     """
     docs = with_text(docs).drop("n_lines", "n_removed")
     row_key = F.xxhash64("text")
-    # Only fingerprints of windows travel; each costs a few bytes, however long its lines are.
-    found = (docs.select("doc_id", row_key.alias("key"), F.explode(piece_windows(pieces(F.col("text")))).alias("w"))
-             .select("doc_id", "key", "w.*"))
+    # Only fingerprints of windows travel; each costs a few bytes, however long its lines are. Texts are cut into pieces once for all.
+    found = written(docs.select("doc_id", row_key.alias("key"), F.explode(piece_windows(pieces(F.col("text")))).alias("w"))
+                    .select("doc_id", "key", "w.*"), "line-windows")
     starts = later_windows(found).groupBy("doc_id", "key").agg(F.collect_set("i").alias("starts")).alias("later")
     texts = docs.select(F.struct("*").alias("doc"), row_key.alias("key")).alias("texts")
     joined = texts.join(starts, F.col("doc.doc_id").eqNullSafe(F.col("later.doc_id")) & (F.col("texts.key") == F.col("later.key")), "left")
