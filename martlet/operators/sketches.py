@@ -32,3 +32,34 @@ def order_value_quantiles(orders: DataFrame, calendar: DataFrame) -> DataFrame:
         F.broadcast(calendar.select("date_key", "year", "month")), "date_key")
     return grouped_quantiles(rows, "total_amount", ["year", "month"],
                              {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+# Sketches of 2^14 registers are off by 0.8% on average.
+SKETCH_BITS = 14
+
+
+def daily_user_sketches(logins: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One small, mergeable summary of the active customers for each calendar day; null on days without any."""
+    days = calendar.select("date_key", "date_value")
+    found = (within_calendar(logins.select("date_key", "customer_id"), calendar).where("customer_id is not null")
+             .groupBy("date_key").agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("users")))
+    return days.join(found, "date_key", "left").select("date_value", "users")
+
+
+def month_ranges(calendar: DataFrame) -> DataFrame:
+    """``first_day`` and ``last_day`` of all ranges of whole months in a calendar."""
+    months = calendar.groupBy(F.trunc("date_value", "month").alias("first_day")).agg(F.max("date_value").alias("end"))
+    last = calendar.agg(F.max("date_value")).first()[0]
+    ends = F.explode(F.sequence("first_day", F.trunc(F.lit(last), "month"), F.expr("INTERVAL 1 MONTH")))
+    return months.select("first_day", ends.alias("month")).select("first_day", F.last_day("month").alias("last_day"))
+
+
+def active_users_between(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add ``active_users`` to ranges of whole months, each from ``first_day`` to ``last_day``, from daily summaries alone.
+
+    Days are merged into months first, so a range merges no more than its months.
+    """
+    months = sketches.groupBy(F.trunc("date_value", "month").alias("month")).agg(F.hll_union_agg("users").alias("users"))
+    within = (F.col("month") >= F.col("first_day")) & (F.col("month") <= F.col("last_day"))
+    merged = ranges.join(F.broadcast(months), within, "left").groupBy("first_day", "last_day").agg(F.hll_union_agg("users").alias("users"))
+    return merged.select("first_day", "last_day", F.coalesce(F.hll_sketch_estimate("users"), F.lit(0)).cast("double").alias("active_users"))

@@ -140,3 +140,31 @@ def service_health_daily(tickets: DataFrame, incidents: DataFrame) -> DataFrame:
         F.coalesce(F.col("tickets"), F.lit(0)).cast("bigint").alias("tickets"),
         F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint").alias("incidents"),
         F.coalesce(F.col("incident_minutes"), F.lit(0)).cast("bigint").alias("incident_minutes"))
+
+
+def peak_open_tickets(tickets: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per service and calendar month: the most tickets open at once, and when that many were open first.
+
+    A ticket is open from its creation until just before its resolution. Each
+    adds one at the first moment and takes it away at the other. The sums run
+    within a service's day and start from what its earlier days leave open, so
+    no task holds a whole service.
+    """
+    spans = tickets.where("resolved_ts is null or resolved_ts > created_ts")
+    starts = [F.lit(f"{r[0]}-{r[1]:02d}-01 00:00:00").cast("timestamp_ntz") for r in
+              calendar.select("year", "month").distinct().collect()]  # a few rows, by the calendar
+    moments = (spans.select("service_id", F.col("created_ts").alias("at"), F.lit(1).alias("change"))
+               .unionByName(spans.where("resolved_ts is not null").select("service_id", F.col("resolved_ts").alias("at"), F.lit(-1).alias("change")))
+               .unionByName(tickets.select("service_id").distinct().select("service_id", F.explode(F.array(*starts)).alias("at"), F.lit(0).alias("change")))
+               .groupBy("service_id", "at").agg(F.sum("change").alias("change")).withColumn("day", F.to_date("at")))
+    earlier = Window.partitionBy("service_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("service_id", "day").agg(F.sum("change").alias("change")).select(
+        "service_id", "day", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    in_day = Window.partitionBy("service_id", "day").orderBy("at")
+    open_now = moments.withColumn("open", F.sum("change").over(in_day)).join(days, ["service_id", "day"]).select(
+        "service_id", F.year("at").alias("year"), F.month("at").alias("month"), "at", (F.col("open") + F.col("before")).alias("open"))
+    peak = F.min(F.struct((-F.col("open")).alias("fewer"), "at")).alias("peak")
+    return (open_now.join(F.broadcast(calendar.select("year", "month").distinct()), ["year", "month"], "left_semi")
+            .groupBy("year", "month", "service_id").agg(peak)
+            .select("year", "month", F.col("service_id").cast("int").alias("service_id"), (-F.col("peak.fewer")).cast("long").alias("peak_open"),
+                    F.col("peak.at").alias("peak_at")))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import build_calendar
-from martlet.operators import activity, baskets, customers, kpis, predictive, quality, ranking, sales, sketches
+from martlet.operators import activity, attribution, baskets, customers, kpis, predictive, quality, ranking, sales, sketches, trends
 from martlet.operators.orders import latest_versions
+from martlet.session import work_dir
 from martlet.sources.tables import read_table
 
 REPORT_END = dt.date(2025, 12, 31)
@@ -168,6 +169,23 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str, end=REPORT_EN
     return sketches.order_value_quantiles(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
 
 
+def product_trends(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """Revenue per year and monthly revenue trend of every product sold."""
+    return trends.product_trends(read_table(spark, folder, "fact_order_item"), read_table(spark, folder, "fact_order"),
+                                 read_table(spark, folder, "dim_product"), calendar(spark, end, days))
+
+
+def repeat_purchase_survival(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """Share of customers who have not ordered again after so many days."""
+    return trends.repeat_purchase_survival(read_table(spark, folder, "fact_order"), calendar(spark, end, days))
+
+
+def revenue_by_login_channel(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """Monthly orders and revenue by the channel of the login that led to each order."""
+    return attribution.revenue_by_login_channel(read_table(spark, folder, "fact_order"), read_table(spark, folder, "fact_login"),
+                                                calendar(spark, end, days))
+
+
 # ---------------------------------------------------------------- activity
 
 def daily_active_users(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
@@ -187,6 +205,17 @@ def approx_mau_monthly(spark: SparkSession, folder: str, end=REPORT_END, days: i
     return activity.approx_mau_monthly(read_table(spark, folder, "fact_login"), calendar(spark, end, days))
 
 
+def active_users_any_range(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS, out: str | None = None) -> DataFrame:
+    """Active customers in every range of whole months, estimated from stored daily summaries.
+
+    ``out`` names the folder of the summaries; with
+    :func:`martlet.operators.sketches.active_users_between` they answer other ranges too.
+    """
+    cal, path = calendar(spark, end, days), out or f"{work_dir(spark, 'daily-users')}/summaries"
+    sketches.daily_user_sketches(read_table(spark, folder, "fact_login"), cal).write.mode("overwrite").parquet(path)
+    return sketches.active_users_between(spark.read.parquet(path), sketches.month_ranges(cal))
+
+
 def rolling_28d_active_users(spark: SparkSession, folder: str, end=REPORT_END,
                              days: int = REPORT_DAYS) -> DataFrame:
     """Distinct customers active in the 28 days ending on each calendar day."""

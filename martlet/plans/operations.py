@@ -200,3 +200,8 @@ def approx_resolution_percentiles(spark: SparkSession, folder: str) -> DataFrame
     t = loaded_tickets(spark, folder)
     return sketches.grouped_quantiles(t, "resolution_minutes", ["team_id"], {"p50": 0.5, "p90": 0.9}) \
         .select(F.col("team_id").cast("int").alias("team_id"), "n", "p50", "p90")
+
+
+def peak_open_tickets(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
+    """The most support tickets open at once, per service and month, and since when."""
+    return support.peak_open_tickets(loaded_tickets(spark, folder, end, days), calendar(spark, end, days))

@@ -21,14 +21,15 @@ JOBS = {
                     "login_heatmap", "login_sessions", "customer_rfm_scores", "surrogate_customer_keys",
                     "customer_identity_groups", "product_pairs", "frequent_itemsets", "heavy_hitter_products",
                     "quality_report", "order_subtotal_mismatch", "customer_segments", "product_recommendations",
-                    "churn_risk_scores", "revenue_forecast", "daily_revenue_anomalies")),
+                    "churn_risk_scores", "revenue_forecast", "daily_revenue_anomalies", "product_trends",
+                    "repeat_purchase_survival", "revenue_by_login_channel", "active_users_any_range")),
         (incremental, ("quarantine_bad_orders", "order_upsert_latest")),
         (export, ("etl_extract_validate_export", "publish_kpi_views", "csv_export_roundtrip")),
         (operations, ("check_primary_keys", "check_foreign_keys", "check_not_null", "check_types",
                       "check_domains", "conform_tickets", "ticket_kpis_monthly", "team_resolution_monthly",
                       "agent_csat_ranking", "ticket_backlog_daily", "incident_sla_monthly",
                       "incident_severity_summary", "tickets_during_incidents", "service_health_daily",
-                      "approx_resolution_percentiles")),
+                      "approx_resolution_percentiles", "peak_open_tickets")),
         (setup, ("load_service_dim", "load_team_dim", "load_agent_dim", "load_ticket_batches",
                  "load_incident_batches", "operations_warehouse_setup")),
     )
