@@ -2,9 +2,9 @@
 
 The export job runs the four order checks, extracts the core tables and any
 published export views, and writes each dataset as Parquet and as CSV.
-Parquet is written first and the CSV is written from that Parquet output,
-so each dataset is computed once and both formats hold the same rows.
-Only the check counts and the manifest reach the driver.
+Each dataset is computed once, so both formats hold the same rows; views keep
+their row order. The check counts are written beside the datasets. Only they
+and the manifest reach the driver.
 """
 
 from __future__ import annotations
@@ -29,6 +29,12 @@ KPI_VIEWS = ("kpi_daily", "kpi_monthly", "product_performance", "product_top20",
              "mau_monthly", "login_to_buy_monthly")
 
 
+# The views that the BI report reads, if they are published.
+CATALOG_VIEWS = tuple(f"vw_{name}" for name in (*KPI_VIEWS, "monthly_kpis", "customer_metrics", "monthly_mau"))
+# Where the ETL job leaves the counts of its checks.
+CHECKS = "order_checks"
+
+
 def kpi_view_frames(tables: dict[str, DataFrame], calendar: DataFrame) -> dict[str, DataFrame]:
     """The seven KPI queries over the commerce tables, keyed ``vw_<name>``."""
     o, i, l = tables["fact_order"], tables["fact_order_item"], tables["fact_login"]
@@ -93,29 +99,41 @@ def etl_pipeline(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
                  view_specs=catalog.EXPORT_VIEWS, parallel: int = 4) -> tuple[list[tuple[str, int]], DataFrame]:
     """Check, extract and export; returns (check counts, manifest).
 
-    Check results never stop the export. Every dataset goes out whole, as
-    ``<out>/parquet/<name>.parquet`` and ``<out>/<name>.csv``; the manifest
-    lists each dataset with the rows written.
+    Check results never stop the export; they go to ``<out>/order_checks.csv``.
+    Every dataset goes out whole, as ``<out>/parquet/<name>.parquet`` and
+    ``<out>/<name>.csv``; the manifest lists each dataset with the rows written.
     """
     checks = [(r["check_name"], int(r["violations"])) for r in
               quality.quality_report(tables["fact_order"], tables["fact_order_item"]).collect()]
-    datasets = dict(tables)
-    datasets.update(catalog.extract_optional_views(spark, view_specs))
-
-    def export_one(item):
-        name, df = item
-        pq = files.parquet_path(out_dir, name)
-        files.write_parquet(df, pq)
-        written = spark.read.parquet(pq)
+    files.write_csv(spark.createDataFrame(checks, "check_name string, violations bigint").coalesce(1), files.csv_path(out_dir, CHECKS))
+    found = catalog.extract_optional_views(spark, view_specs)
+
+    def export_table(name: str) -> tuple[str, int]:
+        path = files.parquet_path(out_dir, name)
+        files.write_parquet(tables[name], path)
+        written = spark.read.parquet(path)
         files.write_csv(written, files.csv_path(out_dir, name))
         return name, written.count()
 
     # Datasets are independent: their jobs run side by side and share the cluster.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(datasets)))) as pool:
-        manifest = list(pool.map(export_one, datasets.items()))
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        manifest = [*pool.map(export_table, tables), *pool.map(lambda name: (name, files.export_in_order(found[name], out_dir, name)), found)]
     return checks, spark.createDataFrame(manifest, "dataset string, rows bigint")
 
 
+def export_catalog_views(spark: SparkSession, database: str, out_dir: str, names=CATALOG_VIEWS, parallel: int = 4) -> DataFrame:
+    """Publish the KPI views and export feeds in a catalog database and export each listed view found there.
+
+    Per listed name: whether there is such a view, and the rows written in each
+    format. Tables of that name and views of other databases do not count.
+    """
+    views.publish_catalog_views(spark, database)
+    found = catalog.extract_optional_views(spark, [catalog.ViewSpec(name) for name in names], database)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = dict(zip(found, pool.map(lambda name: files.export_in_order(found[name], out_dir, name), found)))
+    return spark.createDataFrame([(name, name in rows, rows.get(name)) for name in names], "view_name string, exported boolean, rows bigint")
+
+
 def etl_extract_validate_export(spark: SparkSession, folder: str, out_dir: str | None = None,
                                 end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
     """Run the order checks, publish the export feeds, export everything; the manifest."""

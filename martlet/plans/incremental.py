@@ -21,7 +21,7 @@ from martlet.operators.orders import ORDER_COLUMNS, upsert_latest
 from martlet.plans.loading import Namespace
 from martlet.plans.setup import fresh_namespace
 from martlet.schemas import FACT_ORDER
-from martlet.session import work_dir
+from martlet.session import staging_dir, work_dir
 from martlet.sources.tables import read_table
 
 REPORT_END = dt.date(2025, 12, 31)
@@ -38,16 +38,16 @@ def _overwrite_partitions(ns: Namespace, df: DataFrame, table: str, purpose: str
     Writing the new state to staging first cuts the lineage to the table
     being replaced and makes the final step a plain file swap per partition.
     """
-    staging = work_dir(ns.spark, purpose)
-    df.write.mode("overwrite").parquet(staging)
-    staged = ns.spark.read.parquet(staging).select(*ns.table(table).columns)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = ns.spark.conf.get(key, "static")
-    ns.spark.conf.set(key, "dynamic")
-    try:
-        staged.write.insertInto(ns.qualified(table), overwrite=True)
-    finally:
-        ns.spark.conf.set(key, before)
+    with staging_dir(ns.spark, purpose) as staging:
+        df.write.parquet(staging)
+        staged = ns.spark.read.schema(df.schema).parquet(staging).select(*ns.table(table).columns)
+        ns.spark.conf.set(key, "dynamic")
+        try:
+            staged.write.insertInto(ns.qualified(table), overwrite=True)
+        finally:
+            ns.spark.conf.set(key, before)
 
 
 # ---------------------------------------------------------------- current orders

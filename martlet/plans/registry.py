@@ -6,7 +6,7 @@ dataset per raw table, and returns a DataFrame.
 
 from __future__ import annotations
 
-from martlet.plans import commerce, export, incremental, operations, setup
+from martlet.plans import commerce, export, incremental, operations, setup, star
 
 JOBS = {
     name: getattr(module, name)
@@ -32,6 +32,7 @@ JOBS = {
                       "approx_resolution_percentiles", "peak_open_tickets")),
         (setup, ("load_service_dim", "load_team_dim", "load_agent_dim", "load_ticket_batches",
                  "load_incident_batches", "operations_warehouse_setup")),
+        (star, ("commerce_warehouse_load",)),
     )
     for name in names
 }

@@ -1,4 +1,4 @@
-"""The seven KPI views as SQL text, so every read re-resolves the base tables.
+"""The KPI views and export feeds as SQL text, so every read re-resolves the base tables.
 
 A temporary view made from a DataFrame keeps the plan, and with it the file
 listing, of the moment it was made. These views are SQL text instead: each
@@ -53,7 +53,7 @@ VIEW_SQL = {
               FROM {fact_order_item} GROUP BY product_id) s
         JOIN {dim_product} p ON p.product_id = s.product_id""",
     "vw_product_top20": """
-        SELECT * FROM vw_product_performance
+        SELECT * FROM {vw_product_performance}
         ORDER BY revenue DESC NULLS LAST, product_id ASC LIMIT 20""",
     "vw_customer_value": f"""
         SELECT c.customer_id, c.customer_name, CAST(s.orders AS BIGINT) AS orders,
@@ -82,6 +82,21 @@ VIEW_SQL = {
         ORDER BY li.year, li.month""",
 }
 
+# Export feeds: the monthly KPIs under export names, and completed orders per customer.
+FEED_SQL = {
+    "vw_monthly_kpis": """
+        SELECT year AS order_year, month AS order_month, orders, revenue, aov FROM {vw_kpi_monthly}
+        ORDER BY order_year, order_month""",
+    "vw_customer_metrics": r"""
+        SELECT c.customer_id, c.customer_name, CAST(coalesce(d.orders, 0) AS BIGINT) AS orders_completed,
+               CAST(coalesce(d.value, 0) AS DECIMAL(28,2)) AS lifetime_value_completed
+        FROM {dim_customer} c
+        LEFT JOIN (SELECT customer_id, count(*) AS orders, sum(total_amount) AS value FROM {fact_order}
+                   WHERE lower(regexp_replace(status, r'(?U)^\s+|\s+$', '')) = 'completed' GROUP BY customer_id) d
+          ON d.customer_id = c.customer_id
+        ORDER BY lifetime_value_completed DESC NULLS LAST, c.customer_id""",
+}
+
 BASE_TABLES = ("dim_customer", "dim_product", "fact_order", "fact_order_item", "fact_login")
 
 
@@ -90,6 +105,9 @@ def publish_base_views(spark: SparkSession, folder: str, calendar: DataFrame, pr
     names = {}
     for t in BASE_TABLES:
         name = f"{prefix}{t}"
+        if folder.startswith("catalog:"):
+            names[t] = qualified(folder[len("catalog:"):], t)
+            continue
         path = table_path(folder, t).replace("`", "``")
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")
         names[t] = name
@@ -98,8 +116,22 @@ def publish_base_views(spark: SparkSession, folder: str, calendar: DataFrame, pr
     return names
 
 
+def qualified(database: str, name: str) -> str:
+    return f"`{database}`.`{name}`"
+
+
 def publish_kpi_sql_views(spark: SparkSession, names: dict) -> list[str]:
     """Create or replace the seven ``vw_*`` views over the named base relations."""
+    names = names | {view: view for view in VIEW_SQL}
     for view, body in VIEW_SQL.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {body.format(**names)}")
     return list(VIEW_SQL)
+
+
+def publish_catalog_views(spark: SparkSession, database: str) -> list[str]:
+    """Create or replace lasting KPI views and export feeds in a catalog database, over its own tables."""
+    bodies = VIEW_SQL | FEED_SQL
+    names = {name: qualified(database, name) for name in (*BASE_TABLES, "dim_date", *bodies)}
+    for view, body in bodies.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {names[view]} AS {body.format(**names)}")
+    return list(bodies)

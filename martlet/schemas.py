@@ -156,6 +156,33 @@ FACT_INCIDENTS = TableSpec(
 )
 
 # Commerce star: inferred from the KPI queries; money is decimal(18,2).
+DIM_CUSTOMER = TableSpec(
+    "dim_customer",
+    (
+        _c("customer_id", "bigint"), _c("customer_name", "string", nullable=True), _c("email", "string", nullable=True),
+        _c("country", "string", nullable=True), _c("created_at", "timestamp_ntz", nullable=True),
+    ),
+    primary_key="customer_id",
+)
+
+DIM_PRODUCT = TableSpec(
+    "dim_product",
+    (
+        _c("product_id", "bigint"), _c("product_name", "string", nullable=True), _c("category", "string", nullable=True),
+        _c("list_price", "decimal(18,2)", nullable=True),
+    ),
+    primary_key="product_id",
+)
+
+FACT_LOGIN = TableSpec(
+    "fact_login",
+    (
+        _c("customer_id", "bigint", nullable=True), _c("date_key", "int", nullable=True), _c("login_ts", "timestamp_ntz"),
+        _c("channel", "string", nullable=True), _c("ingested_at", "timestamp_ntz"),
+    ),
+    foreign_keys=(ForeignKey("customer_id", "dim_customer", "customer_id"), ForeignKey("date_key", "dim_date", "date_key")),
+)
+
 FACT_ORDER = TableSpec(
     "fact_order",
     (
@@ -166,6 +193,7 @@ FACT_ORDER = TableSpec(
         _c("total_amount", "decimal(18,2)", nullable=True),
         _c("updated_at", "timestamp_ntz"),
     ),
+    foreign_keys=(ForeignKey("customer_id", "dim_customer", "customer_id"), ForeignKey("date_key", "dim_date", "date_key")),
     aliases={"total": "total_amount"},
 )
 
@@ -177,11 +205,13 @@ FACT_ORDER_ITEM = TableSpec(
         _c("unit_price", "decimal(18,2)", nullable=True),
         _c("line_total", "decimal(18,2)", nullable=True),
     ),
+    foreign_keys=(ForeignKey("order_id", "fact_order", "order_id"), ForeignKey("product_id", "dim_product", "product_id")),
     aliases={"qty": "quantity"},
 )
 
 OPERATIONS_SPECS = (DIM_DATE, DIM_SERVICE, DIM_TEAM, DIM_AGENT, FACT_TICKETS, FACT_INCIDENTS)
-SPECS = {s.name: s for s in OPERATIONS_SPECS + (FACT_ORDER, FACT_ORDER_ITEM)}
+COMMERCE_SPECS = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_ORDER_ITEM, FACT_LOGIN)
+SPECS = {s.name: s for s in OPERATIONS_SPECS + COMMERCE_SPECS}
 
 
 def resolve_aliases(df: DataFrame, spec: TableSpec) -> DataFrame:

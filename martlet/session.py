@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,11 +77,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's outputs, under the shared checkpoint folder."""
+    """A name for a new folder for one run's outputs, under the shared checkpoint folder; Spark makes it on the first write."""
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, "martlet-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(base, "martlet-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def staging_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh folder, removed with all it holds when the block ends."""
+    path = work_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

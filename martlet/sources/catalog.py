@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,21 +45,19 @@ def extract_tables(spark: SparkSession, folder: str, names=CORE_TABLES,
             out[name] = extra[name]
             continue
         try:
-            df = read_table(spark, folder, name)
-        except Exception as exc:
+            out[name] = read_table(spark, folder, name)
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
             raise FileNotFoundError(f"missing table {name!r} in {folder}") from exc
-        out[name] = df
     return out
 
 
 def view_exists(spark: SparkSession, name: str) -> bool:
-    """True when ``name`` is a view (temporary or persistent), not a base table."""
+    """True when ``name``, alone or as ``database.name``, is a view (temporary or persistent), not a base table."""
     if not spark.catalog.tableExists(name):
         return False
-    try:
-        table = spark.catalog.getTable(name)
-    except Exception:
-        return False
+    table = spark.catalog.getTable(name)
     return (table.tableType or "").upper() in ("VIEW", "TEMPORARY")
 
 
@@ -66,12 +65,17 @@ def _sort_column(spec: str):
     return F.col(spec[1:]).desc_nulls_last() if spec.startswith("-") else F.col(spec).asc()
 
 
-def extract_optional_views(spark: SparkSession, specs=EXPORT_VIEWS) -> dict[str, DataFrame]:
-    """Each listed view that exists, sorted by its order columns."""
+def extract_optional_views(spark: SparkSession, specs=EXPORT_VIEWS, database: str | None = None) -> dict[str, DataFrame]:
+    """Each listed view that exists, sorted by its order columns, or in its own order if it has none.
+
+    With ``database``, only views of that catalog database count; else
+    temporary views and those of the session's current database.
+    """
     out = {}
     for spec in specs:
-        if view_exists(spark, spec.name):
-            df = spark.table(spec.name)
+        name = f"`{database}`.`{spec.name}`" if database else spec.name
+        if view_exists(spark, name):
+            df = spark.table(name)
             if spec.order_by:
                 df = df.orderBy(*[_sort_column(c) for c in spec.order_by])
             out[spec.name] = df

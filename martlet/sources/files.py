@@ -11,8 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martlet.session import staging_dir
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_OPTIONS = {
     "header": "true",
@@ -58,6 +61,17 @@ def export_parquet(dfs: dict[str, DataFrame], out_dir: str) -> None:
         write_parquet(df, parquet_path(out_dir, name))
 
 
+def export_in_order(df: DataFrame, out_dir: str, name: str) -> int:
+    """Write ``df`` in both formats, computed once, its rows in order over all part files; the number of rows."""
+    place = "_" + max(df.columns, key=len)
+    with staging_dir(df.sparkSession, f"export-{name}") as staging:
+        df.withColumn(place, F.monotonically_increasing_id()).write.parquet(staging)
+        rows = df.sparkSession.read.parquet(staging).orderBy(place)
+        write_parquet(rows.drop(place), parquet_path(out_dir, name))
+        write_csv(rows.drop(place), csv_path(out_dir, name))
+        return rows.count()
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a CSV export with an explicit schema; never infers types.
 

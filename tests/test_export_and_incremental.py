@@ -1,17 +1,21 @@
 """Export round trips, the ETL pipeline, upserts and the incremental monthly refresh."""
 
+import csv
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import build_calendar
-from martlet.operators import kpis
+from martlet.operators import kpis, quality
 from martlet.operators.orders import latest_versions, upsert_latest
 from martlet.plans import export, incremental
+from martlet.plans.setup import fresh_namespace
 from martlet.session import work_dir
 from martlet.sources import catalog, files
-from martlet.sources.tables import read_table
+from martlet.sources.tables import COMMERCE_TABLES, read_table
+from tests.helpers import assert_same_rows, spark_rows
 
 
 def test_csv_round_trip_keeps_every_value(spark, odd_dir):
@@ -157,3 +161,53 @@ def test_latest_versions_read_only_the_named_columns(spark, odd_dir, capsys):
     assert sorted(map(str, some.collect())) == sorted(map(str, latest_versions(feed).select("order_id", "subtotal").collect()))
     some.explain()
     assert "ReadSchema: struct<order_id:" in (plan := capsys.readouterr().out) and "total_amount" not in plan
+
+
+def test_order_checks_are_kept_beside_the_export(spark, odd_dir):
+    out = work_dir(spark, "etl-checks")
+    export.etl_extract_validate_export(spark, odd_dir, out)
+    found = {r[0]: r[1] for r in files.read_csv_export(spark, files.csv_path(out, export.CHECKS), "check_name string, violations bigint").collect()}
+    report = quality.quality_report(*(read_table(spark, odd_dir, t) for t in ("fact_order", "fact_order_item")))
+    assert found == {r[0]: r[1] for r in report.collect()} and any(found.values())
+
+
+def test_exported_rows_keep_their_order_over_several_files(spark, odd_dir):
+    out = work_dir(spark, "ordered")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        view = kpis.customer_metrics(read_table(spark, odd_dir, "fact_order"), read_table(spark, odd_dir, "dim_customer"))
+        assert files.export_in_order(view, out, "metrics") == view.count()
+        expected = [r.customer_id for r in view.collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    parts = sorted(glob.glob(os.path.join(files.csv_path(out, "metrics").removeprefix("file:"), "part-*")))
+    assert len(parts) > 1
+    # Names with line breaks go over several lines, so the csv module reads them.
+    rows = [row for part in parts for row in list(csv.reader(open(part, newline="")))[1:]]
+    assert [int(row[0]) for row in rows] == expected
+
+
+def test_views_of_a_catalog_database(spark, odd_dir):
+    ns, other = fresh_namespace(spark, "views"), fresh_namespace(spark, "others")
+    for name in COMMERCE_TABLES:
+        read_table(spark, odd_dir, name).write.saveAsTable(ns.qualified(name))
+    calendar = build_calendar(spark, export.REPORT_END, export.REPORT_DAYS)
+    calendar.write.saveAsTable(ns.qualified("dim_date"))
+    spark.range(3).write.saveAsTable(ns.qualified("vw_monthly_mau"))
+    spark.sql(f"CREATE VIEW {other.qualified('vw_elsewhere')} AS SELECT 1 AS one")
+    out, names = work_dir(spark, "views-out"), (*export.CATALOG_VIEWS, "vw_elsewhere")
+    for _ in range(2):
+        found = {r.view_name: (r.exported, r.rows) for r in export.export_catalog_views(spark, ns.name, out, names).collect()}
+    assert found["vw_monthly_mau"] == found["vw_elsewhere"] == (False, None)
+    tables = export.commerce_tables(spark, odd_dir)
+    frames = export.kpi_view_frames(tables, calendar) | export.export_view_frames(tables, calendar)
+    for name in set(names) - {"vw_monthly_mau", "vw_elsewhere"}:
+        written = spark.read.parquet(files.parquet_path(out, name))
+        assert found[name] == (True, frames[name].count())
+        assert_same_rows(spark_rows(written), spark_rows(frames[name].select(written.columns)))
+    # The seven views also work over the tables of a catalog.
+    assert export.publish_kpi_views(spark, f"catalog:{ns.name}").count() == 7
