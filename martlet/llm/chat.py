@@ -36,16 +36,27 @@ def unescape(text: Column) -> Column:
 
 
 def _visit(part: Column) -> Column:
-    """A part's text in the template and, for an attachment, its token count."""
+    """A part's text and, for an attachment, its placeholder and token count."""
     tiles = lambda side: F.ceil(F.coalesce(part[side], F.lit(0)) / TILE_PIXELS)
     tokens = (F.when(part["type"] == "image", tiles("width") * tiles("height"))
               .when(part["type"] == "audio", F.ceil(F.coalesce(part["seconds"], F.lit(0.0)) * TOKENS_PER_SECOND))
               .when(part["type"] == "document", F.coalesce(part["pages"], F.lit(0)) * TOKENS_PER_PAGE))
-    text = F.when(tokens.isNull(), escape(F.coalesce(part["text"], F.lit("")))).otherwise(
+    text = F.when(tokens.isNull(), F.coalesce(part["text"], F.lit(""))).otherwise(
         F.concat(F.lit("<|"), part["type"], F.lit("|>")))
     return F.struct(text.alias("text"), part["type"].alias("type"), part["ref"].alias("ref"), tokens.cast("long").alias("tokens"))
 
 
+def _content(visited: Column) -> Column:
+    """The parts in order. Neighbouring texts are escaped together, as a control string can begin in one and end in the next."""
+    def add(so_far: Column, part: Column) -> Column:
+        longer = F.struct(so_far["done"].alias("done"), F.concat(so_far["open"], part["text"]).alias("open"))
+        closed = F.struct(F.concat(so_far["done"], escape(so_far["open"]), part["text"]).alias("done"), F.lit("").alias("open"))
+        return F.when(part["tokens"].isNull(), longer).otherwise(closed)
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(visited, start, add, lambda end: F.concat(end["done"], escape(end["open"])))
+
+
 def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
     """One row per conversation: ``formatted``, ``n_turns``, ``loss_mask`` and ``attachments``.
 
@@ -62,8 +73,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     else:
         parts = F.array(F.from_json(F.lit("{}"), PART).withField("text", turns["text"].cast("string")))
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.transform(parts, _visit).alias("visited"))
-    content = F.array_join(F.transform("visited", lambda p: p["text"]), "")
-    rows = rows.select("conv_id", "turn", "role", "visited", content.alias("content"),
+    rows = rows.select("conv_id", "turn", "role", "visited", _content(F.col("visited")).alias("content"),
                        F.concat(F.lit("<|turn|>"), escape(F.col("role")), F.lit("<|text|>")).alias("head"))
 
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")
