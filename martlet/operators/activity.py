@@ -9,10 +9,11 @@ customer's whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import day_of_week_monday1, within_calendar
+from martlet.operators.sketches import SKETCH_BITS
 
 
 def _cal(calendar: DataFrame, *cols: str) -> DataFrame:
@@ -27,21 +28,22 @@ def daily_active_users(logins: DataFrame, calendar: DataFrame) -> DataFrame:
         "date_value", F.col("dau").cast("bigint").alias("dau"))
 
 
-def approx_daily_active_users(logins: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of daily active users (relative standard error ``rsd``)."""
-    per_day = within_calendar(logins, calendar).groupBy("date_key").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("dau_estimate"))
-    return per_day.join(_cal(calendar, "date_value"), "date_key").select(
-        "date_value", F.col("dau_estimate").cast("double").alias("dau_estimate"))
+def estimated_users(bits: int = SKETCH_BITS) -> Column:
+    """Distinct customers from a sketch of 2^bits registers, which counts small numbers exactly."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", bits)), F.lit(0)).cast("double")
+
+
+def approx_daily_active_users(logins: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Estimate of daily active users."""
+    per_day = within_calendar(logins, calendar).groupBy("date_key").agg(estimated_users().alias("dau_estimate"))
+    return per_day.join(_cal(calendar, "date_value"), "date_key").select("date_value", "dau_estimate")
 
 
-def approx_mau_monthly(logins: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of monthly active users; insensitive to resends."""
+def approx_mau_monthly(logins: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Estimate of monthly active users; insensitive to resends."""
     rows = within_calendar(logins.select("customer_id", "date_key"), calendar) \
         .join(_cal(calendar, "year", "month"), "date_key")
-    return rows.groupBy("year", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("mau_estimate")
-    ).orderBy("year", "month")
+    return rows.groupBy("year", "month").agg(estimated_users().alias("mau_estimate")).orderBy("year", "month")
 
 
 def rolling_active_users(logins: DataFrame, calendar: DataFrame, window_days: int = 28) -> DataFrame:

@@ -195,13 +195,13 @@ def daily_active_users(spark: SparkSession, folder: str, end=REPORT_END, days: i
 
 def approx_daily_active_users(spark: SparkSession, folder: str, end=REPORT_END,
                               days: int = REPORT_DAYS) -> DataFrame:
-    """Approximate daily active users (HyperLogLog++)."""
+    """Approximate daily active users, within 5%."""
     return activity.approx_daily_active_users(read_table(spark, folder, "fact_login"),
                                               calendar(spark, end, days))
 
 
 def approx_mau_monthly(spark: SparkSession, folder: str, end=REPORT_END, days: int = REPORT_DAYS) -> DataFrame:
-    """Approximate monthly active users (HyperLogLog++)."""
+    """Approximate monthly active users, within 5%."""
     return activity.approx_mau_monthly(read_table(spark, folder, "fact_login"), calendar(spark, end, days))
 
 
