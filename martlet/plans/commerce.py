@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import build_calendar
-from martlet.operators import activity, attribution, baskets, customers, kpis, predictive, quality, ranking, sales, sketches, trends
+from martlet.operators import activity, attribution, baskets, customers, kpis, predictive, quality, ranking, sales, sketches, store, trends
 from martlet.operators.orders import latest_versions
 from martlet.session import work_dir
 from martlet.sources.tables import read_table
@@ -269,6 +269,17 @@ def heavy_hitter_products(spark: SparkSession, folder: str, share: float = 0.01)
     return baskets.heavy_hitter_products(read_table(spark, folder, "fact_order_item"), share)
 
 
+def store_purchase_sequences(spark: SparkSession, folder: str, share: float = 0.01, least: int = 5) -> DataFrame:
+    """Products that store customers buy one after another, on later and later days."""
+    return store.purchase_sequences(read_table(spark, folder, "fact_store_sale"), share, least)
+
+
+def store_product_groups(spark: SparkSession, folder: str, groups: int = 8) -> DataFrame:
+    """Groups of products that the same store customers tend to buy."""
+    known = store.known_sales(*[read_table(spark, folder, t) for t in ("fact_store_sale", "dim_customer", "dim_product")])
+    return store.product_groups(known.checkpoint(), groups)
+
+
 # ---------------------------------------------------------------- predictive
 
 def _activity(spark: SparkSession, folder: str, end, days, as_of):

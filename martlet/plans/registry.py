@@ -22,7 +22,8 @@ JOBS = {
                     "customer_identity_groups", "product_pairs", "frequent_itemsets", "heavy_hitter_products",
                     "quality_report", "order_subtotal_mismatch", "customer_segments", "product_recommendations",
                     "churn_risk_scores", "revenue_forecast", "daily_revenue_anomalies", "product_trends",
-                    "repeat_purchase_survival", "revenue_by_login_channel", "active_users_any_range")),
+                    "repeat_purchase_survival", "revenue_by_login_channel", "active_users_any_range",
+                    "store_purchase_sequences", "store_product_groups")),
         (incremental, ("quarantine_bad_orders", "order_upsert_latest")),
         (export, ("etl_extract_validate_export", "publish_kpi_views", "csv_export_roundtrip")),
         (operations, ("check_primary_keys", "check_foreign_keys", "check_not_null", "check_types",

@@ -148,6 +148,29 @@ def current_quality_report(spark: SparkSession, state: str) -> DataFrame:
     return out.select("check_name", F.col("v").cast("bigint").alias("violations"))
 
 
+def stream_order_lines_joined(spark: SparkSession, order_landing: str, item_landing: str, state: str) -> DataFrame:
+    """Join order lines with their orders while both arrive, in any order; the lines with their current orders.
+
+    Spark keeps both sides in its state store, so a line meets every version of
+    its order, however late either comes, and no stored table is read again.
+    Each meeting is appended to ``order_lines`` as it happens; a newer version
+    thus corrects a line. The state grows with both feeds: give the session a
+    state store that spills to disk (RocksDB) where it gets large.
+    """
+    out = os.path.join(state, "order_lines")
+    orders = file_stream(spark, order_landing, ORDER_SCHEMA).select("order_id", "customer_id", "date_key", "status", "updated_at")
+    joined = file_stream(spark, item_landing, ITEM_SCHEMA).join(orders, "order_id")
+    run_until_caught_up(joined.writeStream.format("parquet").option("path", out).outputMode("append"), _ckpt(state, "order_lines"))
+    return current_order_lines(spark.read.schema(joined.schema).parquet(out))
+
+
+def current_order_lines(meetings: DataFrame) -> DataFrame:
+    """Each distinct order line once, with the customer, day and status of its order's newest version."""
+    line = [c.split()[0] for c in ITEM_SCHEMA.split(", ")]
+    newest = F.max_by(F.struct("customer_id", "date_key", "status"), "updated_at").alias("newest")
+    return meetings.groupBy(*line).agg(newest).select(*line, "newest.*")
+
+
 # ---------------------------------------------------------------- logins
 
 def _new_rows(spark: SparkSession, batch: DataFrame, path: str, cols: list[str], part: str) -> DataFrame:

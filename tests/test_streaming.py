@@ -110,3 +110,18 @@ def test_ticket_batches_stream_equals_batch_loader(spark, small_dir, odd_dir, wh
         raw.where(F.col("batch_id") == b).coalesce(1).write.mode("append").parquet(landing)
     got = jobs.stream_ticket_batches(spark, landing, state, "stream_tickets_" + which, parents, expected)
     assert rows(got) == rows(operations.ticket_batch_report(spark, folder))
+
+
+def test_lines_and_orders_meet_in_any_order(spark, small_dir):
+    base = work_dir(spark, "stream-lines")
+    orders, items = (read_table(spark, small_dir, t) for t in ("fact_order", "fact_order_item"))
+    half = lambda df, first: df.where((F.xxhash64(*df.columns) % 2 == 0) == first)
+    # Some lines come before their orders, others after; newer versions come in both runs.
+    for first in (True, False):
+        half(orders, first).write.mode("append").parquet(f"{base}/orders")
+        half(items, not first).write.mode("append").parquet(f"{base}/items")
+        found = jobs.stream_order_lines_joined(spark, f"{base}/orders", f"{base}/items", f"{base}/state")
+        arrived = latest_versions(spark.read.parquet(f"{base}/orders"), columns=["customer_id", "date_key", "status"])
+        expected = spark.read.parquet(f"{base}/items").distinct().join(arrived, "order_id").select(found.columns)
+        assert expected.count() > 100
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
