@@ -128,8 +128,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = written(sketches(docs, percent), "jaccard-sketches")
 
     # One document stands for all that have the same set. ``left`` counts its shingles from the region's own on.
-    nodes = written(found.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "jaccard-nodes")
-    placed = (found.join(broadcast_if_small(nodes), ["node", "doc_id"], "left_semi")
+    nodes = written(found.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "jaccard-nodes")
+    placed = (found.join(broadcast_if_small(nodes.select("node", "doc_id")), ["node", "doc_id"], "left_semi")
               .select("node", F.col("n_shingles").alias("n"), F.posexplode("regions").alias("at", "region"))
               .select("region", "node", "n", (F.col("n") - F.col("at")).alias("left")).repartition("region"))
     # Edited copies have shingles of their own, which are rare and come first. So the document with most shingles
@@ -178,10 +178,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = to_pivot.where(linked).unionByName(compared(others).where(linked))
     labels = connected_components(_as_edges(links), "node", "link")
 
-    grouped = found.join(labels, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")).alias("component"))
-    lowest = grouped.groupBy("component").agg(F.min("doc_id").alias("lowest")).where("component is not null")
-    result = grouped.join(lowest, "component", "left").select(
+    # Only documents with copies or links need to learn their lowest id. Large groups are not gathered for it.
+    linked_nodes = nodes.join(labels, "node")
+    lowest = linked_nodes.groupBy("label").agg(F.min("doc_id").alias("lowest"))
+    names = (nodes.where("copies > 1").join(labels, "node", "left_anti").select("node", F.col("doc_id").alias("lowest"))
+             .unionByName(linked_nodes.join(broadcast_if_small(lowest), "label").select("node", "lowest")))
+    result = found.join(broadcast_if_small(written(names, "jaccard-names")), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
     without_id = sketches_without_id(texts)
     return result.unionByName(without_id)

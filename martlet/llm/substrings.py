@@ -179,7 +179,7 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     A byte goes if a string of 200 bytes over it also starts anywhere else, in
     the same text or another; matches never cross texts. Null texts are empty,
     and repeated rows are copies of each other. Other columns are left out.
-    The packed texts remain as a table below ``spark.checkpoint.dir``.
+    The packed texts remain as files below ``spark.checkpoint.dir``.
     """
     spark = docs.sparkSession
     texts = with_text(docs).select(F.col("doc_id").cast("long"), "text")
@@ -189,6 +189,8 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     (texts.mapInArrow(packed, PACKED).write.bucketBy(tasks, "pack")
      .option("path", shared_folder(spark, "packed-texts")).saveAsTable(name))
     packs = spark.table(name)
+    # The catalog only had to tell how the files are bucketed; they stay where they are.
+    spark.sql(f"DROP TABLE {name}")
 
     buckets = max(tasks, size // (NAMES_A_TASK * 10))
     # A tuple's name only sorts out what cannot repeat, so half of it will do within its bucket.
