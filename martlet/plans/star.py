@@ -51,7 +51,7 @@ def replace_facts(ns: Namespace, spec: TableSpec, feed: DataFrame, rows: DataFra
     unresolved = F.filter(F.array(*[F.when(F.col(f), F.lit(k.column)) for f, k in zip(flags, spec.foreign_keys)]), lambda c: c.isNotNull())
     with staging_dir(ns.spark, f"load-{spec.name}") as staging:
         # Both tables are written from one judgement of the rows.
-        rows.select(*spec.names, unresolved.alias("unresolved")).write.parquet(staging)
+        rows.select(*spec.names, unresolved.alias("unresolved")).write.mode("overwrite").parquet(staging)
         judged = ns.spark.read.parquet(staging)
         counts = judged.agg(F.count("*").alias("n"), F.count_if(F.size("unresolved") > 0).alias("bad")).first()
         ns.replace(judged.where(F.size("unresolved") == 0), spec.name)

@@ -76,10 +76,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _file_system(spark: SparkSession, path: str):
+    """A path and its store, as Spark reaches it from any machine."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A name for a new folder for one run's outputs, under the shared checkpoint folder; Spark makes it on the first write."""
+    """A fresh folder for one run's outputs, under the shared checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    return os.path.join(base, "martlet-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(base, "martlet-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    store, target = _file_system(spark, path)
+    store.mkdirs(target)
+    return path
 
 
 @contextmanager
@@ -89,5 +98,5 @@ def staging_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        target = spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        store, target = _file_system(spark, path)
+        store.delete(target, True)

@@ -65,7 +65,7 @@ def export_in_order(df: DataFrame, out_dir: str, name: str) -> int:
     """Write ``df`` in both formats, computed once, its rows in order over all part files; the number of rows."""
     place = "_" + max(df.columns, key=len)
     with staging_dir(df.sparkSession, f"export-{name}") as staging:
-        df.withColumn(place, F.monotonically_increasing_id()).write.parquet(staging)
+        df.withColumn(place, F.monotonically_increasing_id()).write.mode("overwrite").parquet(staging)
         rows = df.sparkSession.read.parquet(staging).orderBy(place)
         write_parquet(rows.drop(place), parquet_path(out_dir, name))
         write_csv(rows.drop(place), csv_path(out_dir, name))
