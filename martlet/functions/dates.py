@@ -47,7 +47,7 @@ def calendar_span(end, days: int) -> tuple[dt.date, dt.date]:
 
 
 def build_calendar(spark: SparkSession, end=None, days: int = 400) -> DataFrame:
-    """One row per day of the ``days`` days ending on ``end`` (default: today).
+    """One row per day of the ``days`` days ending on ``end`` (default: today in the session's time zone).
 
     Columns: date_key, date_value, year, month, month_name (full English
     name), week_of_year (ISO 8601 week), day_of_week (Monday = 1) and
@@ -56,7 +56,7 @@ def build_calendar(spark: SparkSession, end=None, days: int = 400) -> DataFrame:
     """
     if days <= 0:
         raise ValueError("days must be positive")
-    last = _as_date(end) if end is not None else dt.date.today()
+    last = _as_date(end) if end is not None else spark.range(1).select(F.current_date()).first()[0]
     first, _ = calendar_span(last, days)
     d = F.date_add(F.lit(first), F.col("id").cast("int"))
     cal = (spark.range(0, days, 1, numPartitions=1)

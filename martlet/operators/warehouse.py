@@ -133,8 +133,7 @@ def decide_batches(rows: DataFrame, key: str, batch: str = "batch_id",
     per_key = rows.groupBy(batch, key).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_fault")).alias("_nf"))
     per_key = per_key.withColumn(
-        "_intrinsic", (F.col("_nf") > 0) | F.col(key).isNull() | (F.col("_n") > 1)).persist()
-    per_key.count()
+        "_intrinsic", (F.col("_nf") > 0) | F.col(key).isNull() | (F.col("_n") > 1)).checkpoint(eager=True)
     per_batch = per_key.groupBy(batch).agg(F.max(F.col("_intrinsic").cast("int")).alias("_bad"))
     candidates = per_batch.where(F.col("_bad") == 0).select(batch)
     pairs = per_key.join(candidates, batch, "left_semi").select(key, batch)

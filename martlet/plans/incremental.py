@@ -2,8 +2,7 @@
 by touched month, and quarantine of orders that fail the money checks.
 
 Both maintained tables are partitioned so a refresh rewrites only what new
-rows touch: current orders by a hash bucket of order_id, the KPI table by
-month. New state is computed into a staging folder first and then swapped
+rows touch: current orders by a range of order ids, the KPI table by month. New state is computed into a staging folder first and then swapped
 in with a dynamic partition overwrite, so a failed refresh leaves the
 previous state readable and a rerun reaches the same result.
 """
@@ -26,7 +25,8 @@ from martlet.sources.tables import read_table
 
 REPORT_END = dt.date(2025, 12, 31)
 REPORT_DAYS = 731
-ORDER_BUCKETS = 64
+# Order ids grow with time and changes mostly concern recent orders, so they fall into few ranges of this many ids.
+ORDERS_PER_RANGE = 10_000_000
 CURRENT_ORDERS = "current_orders"
 MONTHLY_KPIS = "kpi_monthly_table"
 ORDER_FEED = "order_feed"
@@ -52,32 +52,29 @@ def _overwrite_partitions(ns: Namespace, df: DataFrame, table: str, purpose: str
 
 # ---------------------------------------------------------------- current orders
 
-def order_bucket(buckets: int = ORDER_BUCKETS):
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-
-
 def create_current_orders(ns: Namespace) -> None:
     ns.spark.sql(f"CREATE TABLE IF NOT EXISTS {ns.qualified(CURRENT_ORDERS)} "
-                 f"({FACT_ORDER.ddl()}, `bucket` int) USING parquet PARTITIONED BY (bucket)")
+                 f"({FACT_ORDER.ddl()}, `id_range` bigint) USING parquet PARTITIONED BY (id_range)")
 
 
-def upsert_orders(ns: Namespace, changes: DataFrame, buckets: int = ORDER_BUCKETS) -> None:
-    """Upsert order versions into ``current_orders``; only touched buckets are rewritten.
+def upsert_orders(ns: Namespace, changes: DataFrame, per_range: int = ORDERS_PER_RANGE) -> None:
+    """Upsert order versions into ``current_orders``; only ranges of ids with changes are read and rewritten.
 
     A newer ``updated_at`` replaces the stored row; older or equal versions
-    and resends change nothing, so replaying a feed is harmless.
+    and resends change nothing, so replaying a feed is harmless. A table keeps
+    the ``per_range`` that it was first filled with.
     """
-    changes = changes.select(*ORDER_COLUMNS).where(F.col("order_id").isNotNull()) \
-        .withColumn("bucket", order_bucket(buckets))
-    touched = changes.select("bucket").distinct()
-    stored = ns.table(CURRENT_ORDERS).join(touched, "bucket", "left_semi")
-    merged = upsert_latest(stored.drop("bucket"), changes.drop("bucket")) \
-        .withColumn("bucket", order_bucket(buckets))
-    _overwrite_partitions(ns, merged, CURRENT_ORDERS, "upsert-staging")
+    id_range = F.floor(F.col("order_id") / F.lit(per_range)).alias("id_range")
+    changes = changes.select(*ORDER_COLUMNS).where(F.col("order_id").isNotNull())
+    touched = [r[0] for r in changes.select(id_range).distinct().collect()]  # one number for each range of ids
+    stored = ns.table(CURRENT_ORDERS).where(F.col("id_range").isin(touched))
+    merged = upsert_latest(stored.drop("id_range"), changes).select("*", id_range)
+    # Files of even size, also where one range holds most changes.
+    _overwrite_partitions(ns, merged.hint("rebalance", "id_range"), CURRENT_ORDERS, "upsert-staging")
 
 
 def current_orders(ns: Namespace) -> DataFrame:
-    return ns.table(CURRENT_ORDERS).drop("bucket")
+    return ns.table(CURRENT_ORDERS).drop("id_range")
 
 
 def order_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,10 @@ folder every executor can reach. Loads validate first and write second:
 * a dimension load appends the whole list with generated ids, or nothing;
 * a batch load decides every pending batch (see
   :func:`martlet.operators.warehouse.decide_batches`), records the decisions
-  in a load ledger, then appends the accepted rows that the target does not
-  yet hold. A rerun skips batches already in the ledger, and a run that
-  stopped between the two writes is completed by the next one, so no batch
-  is applied twice or lost.
+  in a load ledger, appends the accepted rows and notes which batches were
+  appended. A rerun reads only batches with work left, and a run that stopped
+  between these writes is completed by the next one, so no batch is applied
+  twice or lost.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from martlet.schemas import OPERATIONS_SPECS, TableSpec
 
 LEDGER = "load_ledger"
 LEDGER_DDL = "table_name string, batch_id int, rows_in bigint, bad_rows bigint, accepted boolean"
+# Accepted batches whose rows are in their target.
+APPENDED = "load_appended"
+APPENDED_DDL = "table_name string, batch_id int"
 
 
 class Namespace:
@@ -47,7 +50,8 @@ class Namespace:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl()}) USING parquet")
 
     def create_ledger(self) -> None:
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(LEDGER)} ({LEDGER_DDL}) USING parquet")
+        for table, ddl in ((LEDGER, LEDGER_DDL), (APPENDED, APPENDED_DDL)):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl}) USING parquet")
 
     def create_all(self) -> None:
         for spec in OPERATIONS_SPECS:
@@ -105,42 +109,76 @@ def load_calendar(ns: Namespace, calendar: DataFrame) -> None:
     ns.replace(calendar, "dim_date")
 
 
+def open_batches(ns: Namespace, spec: TableSpec, batches: DataFrame, batch: str = "batch_id") -> DataFrame:
+    """Those of ``batches`` with work left: not decided yet, or accepted but not known to be in the target."""
+    of_table = F.col("table_name") == spec.name
+    appended = ns.table(APPENDED).where(of_table).select(batch)
+    settled = (ns.table(LEDGER).where(of_table & ~F.col("accepted")).select(batch)).unionByName(appended)
+    return batches.select(batch).where(F.col(batch).isNotNull()).distinct().join(settled, batch, "left_anti")
+
+
+def rows_of_batches(rows: DataFrame, batches: DataFrame, batch: str = "batch_id") -> DataFrame:
+    """The rows of ``batches``.
+
+    The lowest and highest of them go into the scan as constants, so Spark
+    skips the partitions, files and row groups that hold only other batches.
+    """
+    low, high = batches.agg(F.min(batch), F.max(batch)).first()
+    return rows.where(F.col(batch).between(F.lit(low), F.lit(high))).join(batches, batch, "left_semi")
+
+
 def load_batches(ns: Namespace, spec: TableSpec, raw: DataFrame, parents: dict[str, DataFrame],
                  batch: str = "batch_id") -> DataFrame:
     """Validate and append load batches in ascending order; returns the ledger rows of ``raw``'s batches.
 
-    Bad rows reject their whole batch. Batches already in the ledger are not
-    decided again; accepted batches whose rows are missing from the target
-    (a run that stopped after writing the ledger) are completed first. Only
-    whole batches are appended, with as many rows as were decided on: rows
-    that turn up after their batch was decided never reach the target.
+    Bad rows reject their whole batch. Only batches with work left are read:
+    those in the ledger are not decided again, and accepted ones whose rows are
+    missing from the target (a run that stopped after writing the ledger) are
+    completed first. Only whole batches are appended, with as many rows as were
+    decided on: rows that turn up after their batch was decided never reach the
+    target. Rows without a batch are left out.
     """
-    spark = ns.spark
-    key = spec.primary_key
     ledger = ns.table(LEDGER).where(F.col("table_name") == spec.name)
-    done = ledger.select(batch)
-    pending = raw.join(done, batch, "left_anti")
-    if not ledger.where("accepted").isEmpty():
-        _append_accepted(ns, spec, raw, batch)
-    loaded = ns.table(spec.name).select(key)
-    flagged = flag_faults(pending, spec, parents)
-    report, _ = decide_batches(flagged, key, batch, loaded_keys=loaded)
-    report = report.checkpoint(eager=True)
-    ns.append(report.select(F.lit(spec.name).alias("table_name"), "*"), LEDGER)
-    _append_accepted(ns, spec, raw, batch)
+    waiting = open_batches(ns, spec, raw, batch).checkpoint(eager=True)
+    if not waiting.isEmpty():
+        stopped = ledger.join(waiting, batch, "left_semi").select(batch, "rows_in").checkpoint(eager=True)
+        if not stopped.isEmpty():
+            _complete_stopped(ns, spec, raw, stopped, batch)
+        pending = waiting.join(stopped, batch, "left_anti")
+        if not pending.isEmpty():
+            rows = rows_of_batches(raw, pending, batch)
+            report, _ = decide_batches(flag_faults(rows, spec, parents), spec.primary_key, batch,
+                                       loaded_keys=ns.table(spec.name).select(spec.primary_key))
+            report = report.checkpoint(eager=True)
+            ns.append(report.select(F.lit(spec.name).alias("table_name"), "*"), LEDGER)
+            _append_whole(ns, spec, rows, report.where("accepted").select(batch, "rows_in"), batch)
     return ns.table(LEDGER).where(F.col("table_name") == spec.name) \
         .join(raw.select(batch).distinct(), batch, "left_semi").drop("table_name")
 
 
-def _append_accepted(ns: Namespace, spec: TableSpec, raw: DataFrame, batch: str) -> None:
-    """Append the accepted batches of which the target holds nothing yet, as they were decided."""
+def _append_whole(ns: Namespace, spec: TableSpec, rows: DataFrame, accepted: DataFrame, batch: str) -> None:
+    """Append those ``accepted`` batches that have as many rows as were decided on, and note them."""
+    counts = rows.groupBy(batch).agg(F.count(F.lit(1)).alias("_n"))
+    whole = accepted.join(counts, batch).where(F.col("_n") == F.col("rows_in")).select(batch).checkpoint(eager=True)
+    ns.append(conform(rows.join(whole, batch, "left_semi"), spec), spec.name)
+    _note_appended(ns, spec, whole)
+
+
+def _note_appended(ns: Namespace, spec: TableSpec, batches: DataFrame) -> None:
+    ns.append(batches.select(F.lit(spec.name).alias("table_name"), "*"), APPENDED)
+
+
+def _complete_stopped(ns: Namespace, spec: TableSpec, raw: DataFrame, stopped: DataFrame, batch: str) -> None:
+    """Append accepted batches that a stopped run left out; of those that it did append, only the note is missing.
+
+    No key of an accepted batch was in the target before, so any that is there now came with its batch.
+    """
+    rows = rows_of_batches(raw, stopped.select(batch), batch)
     key = spec.primary_key
-    accepted = ns.table(LEDGER).where((F.col("table_name") == spec.name) & F.col("accepted")).select(batch, "rows_in")
-    held = ns.table(spec.name).select(key, F.lit(True).alias("_held"))
-    whole = (raw.select(batch, key).join(accepted, batch).join(held, key, "left").groupBy(batch, "rows_in")
-             .agg(F.count(F.lit(1)).alias("_n"), F.count("_held").alias("_old"))
-             .where((F.col("_n") == F.col("rows_in")) & (F.col("_old") == 0)))
-    ns.append(conform(raw.join(whole.select(batch), batch, "left_semi"), spec).checkpoint(eager=True), spec.name)
+    held = (rows.select(batch, key).join(ns.table(spec.name).select(key), key, "left_semi")
+            .select(batch).distinct().checkpoint(eager=True))
+    _note_appended(ns, spec, held)
+    _append_whole(ns, spec, rows, stopped.join(held, batch, "left_anti"), batch)
 
 
 def append_table(ns: Namespace, spec: TableSpec, df: DataFrame, parents: dict[str, DataFrame] | None = None,

@@ -35,15 +35,18 @@ def run_all_until_caught_up(writers) -> None:
             raise q.exception()
 
 
-def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    """Store one micro-batch's output under ``epoch=<id>``, replacing an earlier attempt of it."""
+def write_epoch(df: DataFrame, path: str, epoch_id: int, within: str | None = None) -> None:
+    """Store one micro-batch's output under ``epoch=<id>``, replacing an earlier attempt of it.
+
+    With ``within``, the table is partitioned by that column first, so readers can pick its values.
+    """
     spark = df.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")
     try:
         (df.withColumn("epoch", F.lit(int(epoch_id)))
-         .write.mode("overwrite").partitionBy("epoch").parquet(path))
+         .write.mode("overwrite").partitionBy(*[within] if within else [], "epoch").parquet(path))
     finally:
         spark.conf.set(key, before)
 

@@ -18,7 +18,7 @@ from martlet.functions.dates import build_calendar
 from martlet.functions.numbers import exact_mean
 from martlet.operators import quality
 from martlet.plans.incremental import create_current_orders, current_orders, upsert_orders
-from martlet.plans.loading import LEDGER, Namespace, load_batches
+from martlet.plans.loading import LEDGER, Namespace, load_batches, open_batches, rows_of_batches
 from martlet.schemas import FACT_TICKETS
 from martlet.streaming.common import (file_stream, run_all_until_caught_up, run_until_caught_up, stored,
                                       write_epoch)
@@ -173,15 +173,22 @@ def current_order_lines(meetings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- logins
 
-def _new_rows(spark: SparkSession, batch: DataFrame, path: str, cols: list[str], part: str) -> DataFrame:
+def _new_rows(spark: SparkSession, batch: DataFrame, path: str, cols: list[str], part: str,
+              span: str | None = None) -> DataFrame:
     """Rows of ``batch`` (distinct) not yet stored at ``path``, compared null-safely.
 
     The stored side is pruned to the partitions (``part`` values) present in
-    the batch. Appending the result to ``path`` is safe: the stored files are
+    the batch, and to the batch's range of values in ``span``, a column without
+    nulls, where one is named. Appending the result to ``path`` is safe: the stored files are
     listed when the plan is made, before the append writes any.
     """
     fresh = batch.select(*cols, part).distinct()
-    old = stored(spark, path, fresh.schema, part).join(fresh.select(part).distinct(), part, "left_semi")
+    old = stored(spark, path, fresh.schema, part)
+    if span:
+        # As text, bounds reach Spark unchanged whatever the time zone of this process.
+        bounds = batch.agg(F.min(span).cast("string"), F.max(span).cast("string")).first()
+        old = old.where(F.col(span).between(*[F.lit(x).cast(batch.schema[span].dataType) for x in bounds]))
+    old = old.join(fresh.select(part).distinct(), part, "left_semi")
     cond = [fresh[c].eqNullSafe(old[c]) for c in cols + [part]]
     return fresh.join(old, cond, "left_anti")
 
@@ -191,15 +198,16 @@ def stream_login_dedup(spark: SparkSession, landing: str, state: str) -> DataFra
 
     Events equal in every column (NULL equal to NULL) are one event. Each
     micro-batch is de-duplicated and anti-joined against the stored events of
-    the same ingestion months, so the table never holds an event twice, even
-    when a micro-batch is replayed.
+    the same ingestion time, so the table never holds an event twice, even
+    when a micro-batch is replayed. Equal events were ingested at the same
+    moment; only files that overlap the micro-batch's span of time are read.
     """
     clean = os.path.join(state, "clean_logins")
     cols = ["customer_id", "date_key", "login_ts", "channel", "ingested_at"]
 
     def sink(df: DataFrame, epoch: int) -> None:
         batch = df.withColumn("ingest_month", F.date_format("ingested_at", "yyyyMM").cast("int"))
-        new = _new_rows(spark, batch, clean, cols, "ingest_month")
+        new = _new_rows(spark, batch, clean, cols, "ingest_month", span="ingested_at")
         new.write.mode("append").partitionBy("ingest_month").parquet(clean)
 
     run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA).writeStream.foreachBatch(sink),
@@ -291,32 +299,33 @@ def stream_ticket_batches(spark: SparkSession, landing: str, state: str, namespa
     """Load ticket batches into ``fact_tickets`` as they arrive, in ascending batch order.
 
     ``expected`` tells how many rows each batch has (``batch_id``, ``rows``).
-    Arriving rows are staged per epoch until their batch and all earlier ones
-    are complete; then they go through the batch loader, which skips batches
-    already in its ledger. Incomplete batches wait for a later run.
+    Arriving rows are staged by batch until theirs and all earlier ones are
+    complete; then they go through the batch loader. Each micro-batch reads the
+    row counts of what has arrived, and the rows of newly complete batches only.
+    Incomplete batches wait for a later run.
     """
     ns = _namespace(spark, state, namespace)
     ns.create(FACT_TICKETS)
     ns.create_ledger()
-    staged = os.path.join(state, "staged_tickets")
-
-    def apply(always: bool) -> None:
-        rows = stored(spark, staged, TICKET_SCHEMA + ", epoch int", "epoch").drop("epoch")
-        arrived = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("arrived"))
-        first_open = (expected.join(arrived, "batch_id", "left")
-                      .where(F.coalesce("arrived", F.lit(0)) < F.col("rows")).agg(F.min("batch_id")).first()[0])
-        if first_open is not None:
-            rows = rows.where(F.col("batch_id") < first_open)
-        decided = ns.table(LEDGER).where(F.col("table_name") == "fact_tickets").select("batch_id")
-        if always or not rows.select("batch_id").join(decided, "batch_id", "left_anti").isEmpty():
-            load_batches(ns, FACT_TICKETS, rows, parents)
+    staged, counts = os.path.join(state, "staged_tickets"), os.path.join(state, "ticket_counts")
+
+    def load_complete() -> None:
+        arrived = stored(spark, counts, "batch_id int, n bigint, epoch int", "epoch").groupBy("batch_id").agg(F.sum("n").alias("n"))
+        progress = expected.join(arrived, "batch_id", "left").select("batch_id", (F.coalesce("n", F.lit(0)) >= F.col("rows")).alias("full"))
+        first_open = progress.where(~F.col("full")).agg(F.min("batch_id")).first()[0]
+        complete = arrived if first_open is None else arrived.where(F.col("batch_id") < first_open)
+        waiting = open_batches(ns, FACT_TICKETS, complete).checkpoint(eager=True)
+        if not waiting.isEmpty():
+            rows = spark.read.schema(TICKET_SCHEMA + ", epoch int").parquet(staged).drop("epoch")
+            load_batches(ns, FACT_TICKETS, rows_of_batches(rows, waiting), parents)
 
     def sink(df: DataFrame, epoch: int) -> None:
-        write_epoch(df, staged, epoch)
-        apply(always=False)
+        write_epoch(df, staged, epoch, within="batch_id")
+        write_epoch(df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")), counts, epoch)
+        load_complete()
 
     run_until_caught_up(file_stream(spark, landing, TICKET_SCHEMA).writeStream.foreachBatch(sink),
                         _ckpt(state, "ticket_batches"))
     # Row counts may have arrived after the rows, and a load may have stopped before its append.
-    apply(always=True)
+    load_complete()
     return ns.table(LEDGER).where(F.col("table_name") == "fact_tickets").drop("table_name")

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from martlet.operators.warehouse import decide_batches
-from martlet.plans.loading import LEDGER, Namespace, load_batches
+from martlet.plans.loading import APPENDED, LEDGER, Namespace, load_batches, rows_of_batches
 from martlet.schemas import FACT_INCIDENTS
 from martlet.session import work_dir
 
@@ -104,3 +104,26 @@ def test_load_completes_a_stopped_run(spark):
     late = raw.unionByName(_incidents(spark, [(2, 1, 20240101, 99, 1, "Sev1", 5, 1, 1)]))
     load_batches(ns, FACT_INCIDENTS, late, parents)
     assert ns.table("fact_incidents").count() == 1
+
+
+def test_appended_batch_without_its_note_is_not_appended_again(spark):
+    ns = Namespace(spark, "test_unnoted", work_dir(spark, "test-unnoted"))
+    ns.create(FACT_INCIDENTS)
+    ns.create_ledger()
+    parents = {c: spark.createDataFrame([(k,)], "k int") for c, k in (("date_key", 20240101), ("service_id", 1), ("team_id", 1))}
+    raw = _incidents(spark, [(n, n, 20240101, 1, 1, "Sev1", 5, 1, 1) for n in (1, 2)])
+    # A run that stopped after appending batch 1 but before noting it.
+    ns.append(spark.createDataFrame([("fact_incidents", 1, 1, 0, True)], ns.table(LEDGER).schema), LEDGER)
+    ns.append(raw.where("batch_id = 1").withColumn("duration_minutes", F.col("duration_minutes").cast("int")), "fact_incidents")
+    load_batches(ns, FACT_INCIDENTS, raw, parents)
+    assert sorted(r[0] for r in ns.table("fact_incidents").select("incident_id").collect()) == [1, 2]
+    assert sorted(r[0] for r in ns.table(APPENDED).select("batch_id").collect()) == [1, 2]
+
+
+def test_new_batches_are_read_alone(spark):
+    path = work_dir(spark, "test-pruned") + "/rows"
+    spark.range(100).selectExpr("id", "cast(id % 10 as int) as batch_id").write.partitionBy("batch_id").parquet(path)
+    new = rows_of_batches(spark.read.parquet(path), spark.createDataFrame([(8,), (9,)], "batch_id int"))
+    assert new.count() == 20
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "(batch_id#" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0] and ">= 8" in plan

@@ -211,3 +211,21 @@ def test_views_of_a_catalog_database(spark, odd_dir):
         assert_same_rows(spark_rows(written), spark_rows(frames[name].select(written.columns)))
     # The seven views also work over the tables of a catalog.
     assert export.publish_kpi_views(spark, f"catalog:{ns.name}").count() == 7
+
+
+def test_upsert_leaves_other_id_ranges_untouched(spark):
+    ns = fresh_namespace(spark, "ranges")
+    incremental.create_current_orders(ns)
+    money = "cast(1 as decimal(18,2))"
+    orders = spark.range(40).selectExpr(
+        "id as order_id", "id as customer_id", "20240101 as date_key", "'paid' as status", f"{money} as subtotal", f"{money} as tax",
+        f"{money} as shipping", f"{money} as total_amount", "timestamp_ntz'2024-01-01 00:00:00' as updated_at")
+    incremental.upsert_orders(ns, orders, per_range=10)
+    files = lambda: {tuple(r) for r in ns.table("current_orders").select("id_range", F.input_file_name()).collect()}
+    before = files()
+    newer = orders.where("order_id = 35").withColumn("status", F.lit("shipped")).withColumn(
+        "updated_at", F.expr("timestamp_ntz'2024-01-02 00:00:00'"))
+    incremental.upsert_orders(ns, newer, per_range=10)
+    assert {id_range for id_range, _ in before ^ files()} == {3}
+    assert incremental.current_orders(ns).count() == 40
+    assert [r[0] for r in incremental.current_orders(ns).where("status = 'shipped'").select("order_id").collect()] == [35]
