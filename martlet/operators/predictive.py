@@ -83,7 +83,8 @@ def customer_segments(activity: DataFrame, k: int = 4, max_iter: int = 100, tol:
     Segments are numbered by average spend, 0 the lowest, so labels are
     stable across runs.
     """
-    logged = _log_features(activity, ACTIVITY_FEATURES)
+    # Each pass of the fit reads the features again, so they are worked out once.
+    logged = _log_features(activity, ACTIVITY_FEATURES).checkpoint(eager=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_l_{c}" for c in ACTIVITY_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -148,7 +149,7 @@ def churn_training_set(orders: DataFrame, logins: DataFrame, customers: DataFram
 
 
 def churn_model(training: DataFrame, reg: float = 0.01):
-    logged = _log_features(training, ACTIVITY_FEATURES)
+    logged = _log_features(training, ACTIVITY_FEATURES).checkpoint(eager=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_l_{c}" for c in ACTIVITY_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -190,7 +191,7 @@ def revenue_forecast(daily: DataFrame, horizon: int = 28) -> DataFrame:
     deviations.
     """
     spark = daily.sparkSession
-    hist = _seasonal(daily_series(daily.select("date_value", F.col("revenue").cast("double").alias("y"))))
+    hist = _seasonal(daily_series(daily.select("date_value", F.col("revenue").cast("double").alias("y")))).checkpoint(eager=True)
     asm = VectorAssembler(inputCols=["_t"] + SEASONAL_COLUMNS, outputCol="_x")
     model = Pipeline(stages=[asm, LinearRegression(featuresCol="_x", labelCol="y", regParam=0.1)]).fit(hist)
     resid = model.transform(hist).select(F.stddev(F.col("y") - F.col("prediction"))).first()[0] or 0.0

@@ -128,32 +128,34 @@ def rows_of_batches(rows: DataFrame, batches: DataFrame, batch: str = "batch_id"
 
 
 def load_batches(ns: Namespace, spec: TableSpec, raw: DataFrame, parents: dict[str, DataFrame],
-                 batch: str = "batch_id") -> DataFrame:
-    """Validate and append load batches in ascending order; returns the ledger rows of ``raw``'s batches.
-
-    Bad rows reject their whole batch. Only batches with work left are read:
-    those in the ledger are not decided again, and accepted ones whose rows are
-    missing from the target (a run that stopped after writing the ledger) are
-    completed first. Only whole batches are appended, with as many rows as were
-    decided on: rows that turn up after their batch was decided never reach the
-    target. Rows without a batch are left out.
+                 batch: str = "batch_id", batches: DataFrame | None = None) -> DataFrame:
+    """Validate and append load batches in ascending order; returns the ledger rows of these batches.
+
+    ``batches`` lists the batches to load, by default all in ``raw``. Bad rows
+    reject their whole batch. Only batches with work left are read: those in the
+    ledger are not decided again, and accepted ones whose rows are missing from
+    the target (a run that stopped after writing the ledger) are completed
+    first. Only whole batches are appended, with as many rows as were decided
+    on: rows that turn up after their batch was decided never reach the target.
+    Rows without a batch are left out.
     """
     ledger = ns.table(LEDGER).where(F.col("table_name") == spec.name)
-    waiting = open_batches(ns, spec, raw, batch).checkpoint(eager=True)
+    batches = raw if batches is None else batches
+    waiting = open_batches(ns, spec, batches, batch).checkpoint(eager=True)
+    stopped = ledger.join(waiting, batch, "left_semi").select(batch, "rows_in")
+    if not stopped.isEmpty():
+        stopped = stopped.checkpoint(eager=True)
+        _complete_stopped(ns, spec, raw, stopped, batch)
+        waiting = waiting.join(stopped, batch, "left_anti")
     if not waiting.isEmpty():
-        stopped = ledger.join(waiting, batch, "left_semi").select(batch, "rows_in").checkpoint(eager=True)
-        if not stopped.isEmpty():
-            _complete_stopped(ns, spec, raw, stopped, batch)
-        pending = waiting.join(stopped, batch, "left_anti")
-        if not pending.isEmpty():
-            rows = rows_of_batches(raw, pending, batch)
-            report, _ = decide_batches(flag_faults(rows, spec, parents), spec.primary_key, batch,
-                                       loaded_keys=ns.table(spec.name).select(spec.primary_key))
-            report = report.checkpoint(eager=True)
-            ns.append(report.select(F.lit(spec.name).alias("table_name"), "*"), LEDGER)
-            _append_whole(ns, spec, rows, report.where("accepted").select(batch, "rows_in"), batch)
+        rows = rows_of_batches(raw, waiting, batch)
+        report, _ = decide_batches(flag_faults(rows, spec, parents), spec.primary_key, batch,
+                                   loaded_keys=ns.table(spec.name).select(spec.primary_key))
+        report = report.checkpoint(eager=True)
+        ns.append(report.select(F.lit(spec.name).alias("table_name"), "*"), LEDGER)
+        _append_whole(ns, spec, rows, report.where("accepted").select(batch, "rows_in"), batch)
     return ns.table(LEDGER).where(F.col("table_name") == spec.name) \
-        .join(raw.select(batch).distinct(), batch, "left_semi").drop("table_name")
+        .join(batches.select(batch).distinct(), batch, "left_semi").drop("table_name")
 
 
 def _append_whole(ns: Namespace, spec: TableSpec, rows: DataFrame, accepted: DataFrame, batch: str) -> None:

@@ -51,10 +51,10 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, within: str | None = No
         spark.conf.set(key, before)
 
 
-def stored(spark: SparkSession, path: str, schema: StructType | str, part: str) -> DataFrame:
-    """The table kept at ``path``, partitioned by ``part``; created empty if it is new.
+def stored(spark: SparkSession, path: str, schema: StructType | str, *parts: str) -> DataFrame:
+    """The table kept at ``path``, partitioned by ``parts``; created empty if it is new.
 
     Only Spark touches the path, so it may lie in any store that Spark reaches.
     """
-    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(part).parquet(path)
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(path)
     return spark.read.schema(schema).parquet(path)

@@ -18,7 +18,7 @@ from martlet.functions.dates import build_calendar
 from martlet.functions.numbers import exact_mean
 from martlet.operators import quality
 from martlet.plans.incremental import create_current_orders, current_orders, upsert_orders
-from martlet.plans.loading import LEDGER, Namespace, load_batches, open_batches, rows_of_batches
+from martlet.plans.loading import LEDGER, Namespace, load_batches
 from martlet.schemas import FACT_TICKETS
 from martlet.streaming.common import (file_stream, run_all_until_caught_up, run_until_caught_up, stored,
                                       write_epoch)
@@ -314,10 +314,8 @@ def stream_ticket_batches(spark: SparkSession, landing: str, state: str, namespa
         progress = expected.join(arrived, "batch_id", "left").select("batch_id", (F.coalesce("n", F.lit(0)) >= F.col("rows")).alias("full"))
         first_open = progress.where(~F.col("full")).agg(F.min("batch_id")).first()[0]
         complete = arrived if first_open is None else arrived.where(F.col("batch_id") < first_open)
-        waiting = open_batches(ns, FACT_TICKETS, complete).checkpoint(eager=True)
-        if not waiting.isEmpty():
-            rows = spark.read.schema(TICKET_SCHEMA + ", epoch int").parquet(staged).drop("epoch")
-            load_batches(ns, FACT_TICKETS, rows_of_batches(rows, waiting), parents)
+        rows = stored(spark, staged, TICKET_SCHEMA + ", epoch int", "batch_id", "epoch").drop("epoch")
+        load_batches(ns, FACT_TICKETS, rows, parents, batches=complete)
 
     def sink(df: DataFrame, epoch: int) -> None:
         write_epoch(df, staged, epoch, within="batch_id")
