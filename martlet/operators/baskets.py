@@ -1,7 +1,7 @@
 """Market-basket analysis: heavy-hitter products, co-purchased pairs and itemsets.
 
-A basket is the set of distinct products on the lines of one order.
-Frequent sets are mined with Spark's parallel FP-growth, which never lists
+A basket is the set of distinct products on the lines of one order. Pairs
+are counted by joining the lines of each order with each other. Frequent sets are mined with Spark's parallel FP-growth, which never lists
 all pairs of a basket: it ships each basket's prefix to the partition of
 every frequent item and grows conditional trees there. The frequent single
 items it gathers are bounded by ``1 / min_support``.
@@ -46,11 +46,19 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.002,
 
 
 def product_pairs(items: DataFrame, min_orders: int = 5) -> DataFrame:
-    """Unordered product pairs bought together in at least ``min_orders`` baskets."""
-    sets = frequent_itemsets(items, min_count=min_orders)
-    pairs = sets.where(F.size("items") == 2)
-    return pairs.select(F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-                        F.col("freq").alias("orders_together"))
+    """Unordered product pairs bought together in at least ``min_orders`` baskets.
+
+    Counts pairs only, never larger sets. A product in fewer baskets than that
+    has no such pair, so its lines are left out before pairs are made.
+    """
+    lines = items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    often = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    lines = lines.join(often, "product_id", "left_semi")
+    first = lines.select("order_id", F.col("product_id").alias("product_a"))
+    second = lines.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = first.join(second, "order_id").where(F.col("product_a") < F.col("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")) \
+        .where(F.col("orders_together") >= min_orders)
 
 
 def heavy_hitter_products(items: DataFrame, share: float = 0.01) -> DataFrame:

@@ -120,3 +120,10 @@ def test_identity_groups_long_chain_and_random_links(spark):
     df = spark.createDataFrame(rows, "customer_id bigint, customer_name string, email string, country string")
     got = {tuple(r) for r in customers.customer_identity_groups(df).collect()}
     assert got == _union_find_groups(rows)
+
+
+def test_pairs_of_wide_baskets(spark):
+    # Larger sets of these 40 products that recur together number 2^40; pairs number 780.
+    got = baskets.product_pairs(_items(spark, [list(range(1, 41))] * 5 + [[1, 2]]), 5).collect()
+    assert {(r.product_a, r.product_b): r.orders_together for r in got} == {
+        (a, b): 6 if (a, b) == (1, 2) else 5 for a, b in itertools.combinations(range(1, 41), 2)}
