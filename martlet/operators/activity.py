@@ -89,42 +89,23 @@ def login_sessions(logins: DataFrame, gap_minutes: int = 30, bucket_minutes: int
     """Sessions: a login more than ``gap_minutes`` after the customer's previous one starts a new one.
 
     Logins equal in every column count once. The timeline of each customer is
-    cut into ``bucket_minutes`` buckets; sessions are found inside each
-    (customer, bucket) window partition and stitched across buckets from a
-    per-bucket summary (first and last login, latest start), whose size is
-    bounded by the time span, not the number of logins. A session may cross
-    bucket and day boundaries.
+    cut into buckets of ``bucket_minutes``, at most the gap, so that all logins
+    in a bucket belong to one session. Only the first and last login and the
+    count of each bucket are put in order, whose number is bounded by the time
+    span, not by the number of logins. A session may cross bucket and day
+    boundaries.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    rows = logins.where(F.col("customer_id").isNotNull()).dropDuplicates() \
-        .select("customer_id", "login_ts")
+    width_us = max(min(bucket_minutes, gap_minutes) * 60 * 1_000_000, 1)
+    # Nearly all logins differ: dealing them out first spares a table of them in every reading task.
+    rows = logins.where(F.col("customer_id").isNotNull() & F.col("login_ts").isNotNull()) \
+        .repartition("customer_id", "login_ts").dropDuplicates()
     ts_us = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', login_ts)")
-    rows = rows.withColumn("t", ts_us) \
-        .withColumn("b", F.floor(F.col("t") / (bucket_minutes * 60 * 1_000_000)))
-    inb = Window.partitionBy("customer_id", "b").orderBy("t")
-    prev_t = F.lag("t").over(inb)
-    rows = rows.withColumn("is_start", prev_t.isNotNull() & (F.col("t") - prev_t > gap_us))
-    rows = rows.withColumn(
-        "local_start",
-        F.max(F.when(F.col("is_start"), F.col("t"))).over(
-            inb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    summary = rows.groupBy("customer_id", "b").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"),
-        F.max(F.when(F.col("is_start"), F.col("t"))).alias("last_local_start"))
-    across = Window.partitionBy("customer_id").orderBy("b")
-    prev_last = F.lag("last_t").over(across)
-    summary = summary.withColumn(
-        "candidate",
-        F.greatest(F.when(prev_last.isNull() | (F.col("first_t") - prev_last > gap_us), F.col("first_t")),
-                   F.col("last_local_start")))
-    summary = summary.withColumn(
-        "entry_start",
-        F.when(prev_last.isNull() | (F.col("first_t") - prev_last > gap_us), F.col("first_t"))
-        .otherwise(F.max("candidate").over(across.rowsBetween(Window.unboundedPreceding, -1))))
-    joined = rows.join(summary.select("customer_id", "b", "entry_start"), ["customer_id", "b"])
-    start_t = F.coalesce(F.col("local_start"), F.col("entry_start"))
-    sessions = joined.groupBy("customer_id", start_t.alias("start_t")).agg(
-        F.max("login_ts").alias("session_end"), F.count(F.lit(1)).alias("logins"),
-        F.min("login_ts").alias("session_start"))
-    return sessions.select("customer_id", "session_start", "session_end",
-                           F.col("logins").cast("bigint").alias("logins"))
+    buckets = rows.groupBy("customer_id", F.floor(ts_us / width_us).alias("b")).agg(
+        F.min("login_ts").alias("first"), F.max("login_ts").alias("last"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("customer_id").orderBy("b")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("last").over(in_order), F.col("first"))
+    marked = buckets.withColumn("starts", F.when(pause > gap_us, 1).otherwise(0))
+    numbered = marked.withColumn("session", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("customer_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("logins")).drop("session")

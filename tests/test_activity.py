@@ -39,6 +39,14 @@ def test_sessions_edges(spark):
         assert got == brute_sessions(rows), bucket
 
 
+def test_sessions_never_join_or_order_single_logins(spark):
+    df = spark.createDataFrame([_login(1, dt.datetime(2024, 1, 1))], LOGIN_SCHEMA)
+    plan = activity.login_sessions(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Window [") == plan.count("Window ") > 0
+    # What is put in order has been counted by bucket before.
+    assert "Aggregate" in plan[plan.rindex("Window "):]
+
+
 def test_sessions_random(spark):
     rng = random.Random(3)
     base = dt.datetime(2024, 3, 1)
