@@ -3,7 +3,8 @@
 Every job takes the landing folder(s), a state folder for its checkpoint and
 tables, and returns the final result once the stream has caught up. Calling
 it again with the same state folder resumes: files already processed are
-skipped and nothing is counted twice.
+skipped and nothing is counted twice. A micro-batch takes ``files`` files of each
+folder: where many arrive at once, more of them share its fixed costs.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def _namespace(spark: SparkSession, state: str, name: str) -> Namespace:
 
 # ---------------------------------------------------------------- orders
 
-def stream_order_upsert(spark: SparkSession, landing: str, state: str, namespace: str) -> DataFrame:
+def stream_order_upsert(spark: SparkSession, landing: str, state: str, namespace: str, files: int = 1) -> DataFrame:
     """Apply the order change feed, micro-batch by micro-batch, to ``current_orders``.
 
     Upserts keep the newest version per order, so a replayed micro-batch, a
@@ -54,14 +55,14 @@ def stream_order_upsert(spark: SparkSession, landing: str, state: str, namespace
     """
     ns = _namespace(spark, state, namespace)
     create_current_orders(ns)
-    stream = file_stream(spark, landing, ORDER_SCHEMA)
+    stream = file_stream(spark, landing, ORDER_SCHEMA, files)
     writer = stream.writeStream.foreachBatch(lambda df, epoch: upsert_orders(ns, df))
     run_until_caught_up(writer, _ckpt(state, "order_upsert"))
     return current_orders(ns)
 
 
 def stream_kpi_daily(spark: SparkSession, landing: str, state: str, end=REPORT_END,
-                     days: int = REPORT_DAYS) -> DataFrame:
+                     days: int = REPORT_DAYS, files: int = 1) -> DataFrame:
     """Daily order KPIs kept current from the order stream.
 
     Running per-day partial sums live in the streaming state store (bounded
@@ -69,7 +70,7 @@ def stream_kpi_daily(spark: SparkSession, landing: str, state: str, end=REPORT_E
     the updated days. No watermark: late rows for old days still count.
     """
     out = os.path.join(state, "kpi_daily_partials")
-    stream = file_stream(spark, landing, ORDER_SCHEMA)
+    stream = file_stream(spark, landing, ORDER_SCHEMA, files)
     partials = stream.groupBy("date_key").agg(
         F.count("order_id").alias("orders"), F.sum("total_amount").alias("revenue"),
         F.count("total_amount").alias("n_total"))
@@ -88,7 +89,7 @@ def stream_kpi_daily(spark: SparkSession, landing: str, state: str, end=REPORT_E
         exact_mean(F.col("revenue"), F.col("n_total")).alias("aov"))
 
 
-def stream_quality_report(spark: SparkSession, order_landing: str, item_landing: str, state: str) -> DataFrame:
+def stream_quality_report(spark: SparkSession, order_landing: str, item_landing: str, state: str, files: int = 1) -> DataFrame:
     """The four order checks kept current from the order and order-line streams.
 
     Per micro-batch, each stream stores its violation counts and the order
@@ -115,9 +116,9 @@ def stream_quality_report(spark: SparkSession, order_landing: str, item_landing:
         df.unpersist()
 
     run_all_until_caught_up([
-        (file_stream(spark, order_landing, ORDER_SCHEMA).writeStream.foreachBatch(order_sink),
+        (file_stream(spark, order_landing, ORDER_SCHEMA, files).writeStream.foreachBatch(order_sink),
          _ckpt(state, "quality_orders")),
-        (file_stream(spark, item_landing, ITEM_SCHEMA).writeStream.foreachBatch(item_sink),
+        (file_stream(spark, item_landing, ITEM_SCHEMA, files).writeStream.foreachBatch(item_sink),
          _ckpt(state, "quality_items")),
     ])
     return current_quality_report(spark, state)
@@ -148,7 +149,7 @@ def current_quality_report(spark: SparkSession, state: str) -> DataFrame:
     return out.select("check_name", F.col("v").cast("bigint").alias("violations"))
 
 
-def stream_order_lines_joined(spark: SparkSession, order_landing: str, item_landing: str, state: str) -> DataFrame:
+def stream_order_lines_joined(spark: SparkSession, order_landing: str, item_landing: str, state: str, files: int = 1) -> DataFrame:
     """Join order lines with their orders while both arrive, in any order; the lines with their current orders.
 
     Spark keeps both sides in its state store, so a line meets every version of
@@ -158,8 +159,8 @@ def stream_order_lines_joined(spark: SparkSession, order_landing: str, item_land
     state store that spills to disk (RocksDB) where it gets large.
     """
     out = os.path.join(state, "order_lines")
-    orders = file_stream(spark, order_landing, ORDER_SCHEMA).select("order_id", "customer_id", "date_key", "status", "updated_at")
-    joined = file_stream(spark, item_landing, ITEM_SCHEMA).join(orders, "order_id")
+    orders = file_stream(spark, order_landing, ORDER_SCHEMA, files).select("order_id", "customer_id", "date_key", "status", "updated_at")
+    joined = file_stream(spark, item_landing, ITEM_SCHEMA, files).join(orders, "order_id")
     run_until_caught_up(joined.writeStream.format("parquet").option("path", out).outputMode("append"), _ckpt(state, "order_lines"))
     return current_order_lines(spark.read.schema(joined.schema).parquet(out))
 
@@ -193,7 +194,7 @@ def _new_rows(spark: SparkSession, batch: DataFrame, path: str, cols: list[str],
     return fresh.join(old, cond, "left_anti")
 
 
-def stream_login_dedup(spark: SparkSession, landing: str, state: str) -> DataFrame:
+def stream_login_dedup(spark: SparkSession, landing: str, state: str, files: int = 1) -> DataFrame:
     """Append each distinct login event once to a clean login table.
 
     Events equal in every column (NULL equal to NULL) are one event. Each
@@ -210,12 +211,12 @@ def stream_login_dedup(spark: SparkSession, landing: str, state: str) -> DataFra
         new = _new_rows(spark, batch, clean, cols, "ingest_month", span="ingested_at")
         new.write.mode("append").partitionBy("ingest_month").parquet(clean)
 
-    run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA).writeStream.foreachBatch(sink),
+    run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA, files).writeStream.foreachBatch(sink),
                         _ckpt(state, "login_dedup"))
     return spark.read.parquet(clean).select(*cols)
 
 
-def stream_late_logins(spark: SparkSession, landing: str, state: str, max_delay_hours: int = 24) -> DataFrame:
+def stream_late_logins(spark: SparkSession, landing: str, state: str, max_delay_hours: int = 24, files: int = 1) -> DataFrame:
     """Logins that arrive more than ``max_delay_hours`` after they happened.
 
     A stateless filter into a file sink; the sink's own commit log gives
@@ -223,7 +224,7 @@ def stream_late_logins(spark: SparkSession, landing: str, state: str, max_delay_
     """
     out = os.path.join(state, "late_logins")
     delay_us = F.expr("timestampdiff(MICROSECOND, login_ts, ingested_at)")
-    late = file_stream(spark, landing, LOGIN_SCHEMA) \
+    late = file_stream(spark, landing, LOGIN_SCHEMA, files) \
         .where(delay_us > F.lit(max_delay_hours * 3600 * 1_000_000)) \
         .select("customer_id", "login_ts", "ingested_at",
                 F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"))
@@ -234,7 +235,7 @@ def stream_late_logins(spark: SparkSession, landing: str, state: str, max_delay_
 
 
 def stream_mau_monthly(spark: SparkSession, landing: str, state: str, end=REPORT_END,
-                       days: int = REPORT_DAYS) -> DataFrame:
+                       days: int = REPORT_DAYS, files: int = 1) -> DataFrame:
     """Exact monthly active users kept current from the login stream.
 
     Each micro-batch stores only (month, customer) pairs not seen before
@@ -251,7 +252,7 @@ def stream_mau_monthly(spark: SparkSession, landing: str, state: str, end=REPORT
         new = _new_rows(spark, batch, pairs, ["customer_id"], "month_key")
         new.write.mode("append").partitionBy("month_key").parquet(pairs)
 
-    run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA).writeStream.foreachBatch(sink),
+    run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA, files).writeStream.foreachBatch(sink),
                         _ckpt(state, "mau_monthly"))
     names = cal.select("year", "month", "month_name").distinct() \
         .withColumn("month_key", F.col("year") * 100 + F.col("month"))
@@ -260,7 +261,7 @@ def stream_mau_monthly(spark: SparkSession, landing: str, state: str, end=REPORT
         "year", "month", "month_name", F.col("mau").cast("bigint").alias("mau")).orderBy("year", "month")
 
 
-def stream_hourly_logins(spark: SparkSession, landing: str, state: str) -> DataFrame:
+def stream_hourly_logins(spark: SparkSession, landing: str, state: str, files: int = 1) -> DataFrame:
     """Logins and distinct customers per event-time hour, late rows included.
 
     Per micro-batch: login counts per hour go to the batch's epoch partition,
@@ -282,7 +283,7 @@ def stream_hourly_logins(spark: SparkSession, landing: str, state: str) -> DataF
         new.write.mode("append").partitionBy("month_key").parquet(pairs)
         rows.unpersist()
 
-    run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA).writeStream.foreachBatch(sink),
+    run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA, files).writeStream.foreachBatch(sink),
                         _ckpt(state, "hourly_logins"))
     logins = spark.read.parquet(counts).groupBy("window_start").agg(F.sum("logins").alias("logins"))
     customers = spark.read.parquet(pairs).groupBy("window_start").agg(F.count("customer_id").alias("customers"))
@@ -295,7 +296,7 @@ def stream_hourly_logins(spark: SparkSession, landing: str, state: str) -> DataF
 # ---------------------------------------------------------------- tickets
 
 def stream_ticket_batches(spark: SparkSession, landing: str, state: str, namespace: str,
-                          parents: dict[str, DataFrame], expected: DataFrame) -> DataFrame:
+                          parents: dict[str, DataFrame], expected: DataFrame, files: int = 1) -> DataFrame:
     """Load ticket batches into ``fact_tickets`` as they arrive, in ascending batch order.
 
     ``expected`` tells how many rows each batch has (``batch_id``, ``rows``).
@@ -322,7 +323,7 @@ def stream_ticket_batches(spark: SparkSession, landing: str, state: str, namespa
         write_epoch(df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")), counts, epoch)
         load_complete()
 
-    run_until_caught_up(file_stream(spark, landing, TICKET_SCHEMA).writeStream.foreachBatch(sink),
+    run_until_caught_up(file_stream(spark, landing, TICKET_SCHEMA, files).writeStream.foreachBatch(sink),
                         _ckpt(state, "ticket_batches"))
     # Row counts may have arrived after the rows, and a load may have stopped before its append.
     load_complete()
