@@ -238,25 +238,23 @@ def stream_mau_monthly(spark: SparkSession, landing: str, state: str, end=REPORT
                        days: int = REPORT_DAYS, files: int = 1) -> DataFrame:
     """Exact monthly active users kept current from the login stream.
 
-    Each micro-batch stores only (month, customer) pairs not seen before
-    (anti-joined against the stored pairs of the same months), so a month's
-    MAU is its number of stored pairs; late logins for old months still
-    count and resends add nothing.
+    Each micro-batch stores its distinct (month, customer) pairs under its
+    epoch and reads nothing stored before, so its cost stays the same however
+    long the stream has run. Late logins for old months still count and resends
+    add nothing.
     """
-    pairs = os.path.join(state, "month_customers")
+    pairs = os.path.join(state, "month_customers_by_epoch")
     cal = build_calendar(spark, end, days)
     months = F.broadcast(cal.select("date_key", ((F.col("year") * 100) + F.col("month")).alias("month_key")))
 
     def sink(df: DataFrame, epoch: int) -> None:
-        batch = df.select("customer_id", "date_key").join(months, "date_key")
-        new = _new_rows(spark, batch, pairs, ["customer_id"], "month_key")
-        new.write.mode("append").partitionBy("month_key").parquet(pairs)
+        write_epoch(df.select("customer_id", "date_key").join(months, "date_key").select("month_key", "customer_id").distinct(), pairs, epoch)
 
     run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA, files).writeStream.foreachBatch(sink),
-                        _ckpt(state, "mau_monthly"))
+                        _ckpt(state, "mau_monthly_by_epoch"))
     names = cal.select("year", "month", "month_name").distinct() \
         .withColumn("month_key", F.col("year") * 100 + F.col("month"))
-    counts = spark.read.parquet(pairs).groupBy("month_key").agg(F.count("customer_id").alias("mau"))
+    counts = spark.read.parquet(pairs).select("month_key", "customer_id").distinct().groupBy("month_key").agg(F.count("customer_id").alias("mau"))
     return counts.join(F.broadcast(names), "month_key").select(
         "year", "month", "month_name", F.col("mau").cast("bigint").alias("mau")).orderBy("year", "month")
 
@@ -264,33 +262,22 @@ def stream_mau_monthly(spark: SparkSession, landing: str, state: str, end=REPORT
 def stream_hourly_logins(spark: SparkSession, landing: str, state: str, files: int = 1) -> DataFrame:
     """Logins and distinct customers per event-time hour, late rows included.
 
-    Per micro-batch: login counts per hour go to the batch's epoch partition,
-    and (hour, customer) pairs not stored before are appended, pruned by the
-    hour's month. No row is ever dropped for lateness.
+    Each micro-batch stores its logins per (hour, customer) under its epoch and
+    reads nothing stored before, so its cost stays the same however long the
+    stream has run. No row is ever dropped for lateness.
     """
-    counts = os.path.join(state, "hour_counts")
-    pairs = os.path.join(state, "hour_customers")
+    counts = os.path.join(state, "hour_customers_by_epoch")
 
     def sink(df: DataFrame, epoch: int) -> None:
         # Built from the zone-less fields, so the hour does not depend on the session time zone.
         hour_start = F.make_timestamp_ntz(F.year("login_ts"), F.month("login_ts"), F.dayofmonth("login_ts"),
                                           F.hour("login_ts"), F.lit(0), F.lit(0))
-        rows = df.select(hour_start.alias("window_start"),
-                         "customer_id") \
-            .withColumn("month_key", F.date_format("window_start", "yyyyMM").cast("int")).persist()
-        write_epoch(rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("logins")), counts, epoch)
-        new = _new_rows(spark, rows, pairs, ["window_start", "customer_id"], "month_key")
-        new.write.mode("append").partitionBy("month_key").parquet(pairs)
-        rows.unpersist()
+        write_epoch(df.groupBy(hour_start.alias("window_start"), "customer_id").agg(F.count(F.lit(1)).alias("logins")), counts, epoch)
 
     run_until_caught_up(file_stream(spark, landing, LOGIN_SCHEMA, files).writeStream.foreachBatch(sink),
-                        _ckpt(state, "hourly_logins"))
-    logins = spark.read.parquet(counts).groupBy("window_start").agg(F.sum("logins").alias("logins"))
-    customers = spark.read.parquet(pairs).groupBy("window_start").agg(F.count("customer_id").alias("customers"))
-    return logins.join(customers, "window_start", "left").select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-        F.col("logins").cast("bigint").alias("logins"),
-        F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"))
+                        _ckpt(state, "hourly_logins_by_epoch"))
+    per_customer = spark.read.parquet(counts).groupBy("window_start", "customer_id").agg(F.sum("logins").alias("logins"))
+    return per_customer.groupBy("window_start").agg(F.sum("logins").alias("logins"), F.count("customer_id").alias("customers"))
 
 
 # ---------------------------------------------------------------- tickets

@@ -112,6 +112,18 @@ def test_ticket_batches_stream_equals_batch_loader(spark, small_dir, odd_dir, wh
     assert rows(got) == rows(operations.ticket_batch_report(spark, folder))
 
 
+def test_micro_batches_of_several_files(spark, odd_dir):
+    logins = read_table(spark, odd_dir, "fact_login")
+    base = work_dir(spark, "stream-several")
+    landing = os.path.join(base, "in")
+    land(logins, landing, 4)
+    hourly = jobs.stream_hourly_logins(spark, landing, os.path.join(base, "hourly"), files=2)
+    assert rows(hourly) == rows(jobs.stream_hourly_logins(spark, landing, os.path.join(base, "single")))
+    # Each micro-batch leaves one part, which no later one reads or changes.
+    assert spark.read.parquet(os.path.join(base, "hourly", "hour_customers_by_epoch")).select("epoch").distinct().count() == 2
+    assert rows(jobs.stream_login_dedup(spark, landing, os.path.join(base, "dedup"), files=2)) == rows(logins.distinct())
+
+
 def test_lines_and_orders_meet_in_any_order(spark, small_dir):
     base = work_dir(spark, "stream-lines")
     orders, items = (read_table(spark, small_dir, t) for t in ("fact_order", "fact_order_item"))
