@@ -174,32 +174,31 @@ def current_order_lines(meetings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- logins
 
-def _new_rows(spark: SparkSession, batch: DataFrame, path: str, cols: list[str], part: str,
-              span: str | None = None) -> DataFrame:
+def _new_rows(spark: SparkSession, batch: DataFrame, path: str, cols: list[str], part: str, span: str) -> DataFrame:
     """Rows of ``batch`` (distinct) not yet stored at ``path``, compared null-safely.
 
     The stored side is pruned to the partitions (``part`` values) present in
     the batch, and to the batch's range of values in ``span``, a column without
-    nulls, where one is named. Appending the result to ``path`` is safe: the stored files are
+    nulls. Appending the result to ``path`` is safe: the stored files are
     listed when the plan is made, before the append writes any.
     """
-    fresh = batch.select(*cols, part).distinct()
+    fresh = batch.select(*cols, part)
     old = stored(spark, path, fresh.schema, part)
-    if span:
-        # As text, bounds reach Spark unchanged whatever the time zone of this process.
-        bounds = batch.agg(F.min(span).cast("string"), F.max(span).cast("string")).first()
-        old = old.where(F.col(span).between(*[F.lit(x).cast(batch.schema[span].dataType) for x in bounds]))
-    old = old.join(fresh.select(part).distinct(), part, "left_semi")
-    cond = [fresh[c].eqNullSafe(old[c]) for c in cols + [part]]
-    return fresh.join(old, cond, "left_anti")
+    # As text, bounds reach Spark unchanged whatever the time zone of this process.
+    bounds = batch.agg(F.min(span).cast("string"), F.max(span).cast("string")).first()
+    old = old.where(F.col(span).between(*[F.lit(x).cast(batch.schema[span].dataType) for x in bounds]))
+    old = old.join(F.broadcast(fresh.select(part).distinct()), part, "left_semi")
+    both = fresh.withColumn("_stored", F.lit(False)).unionByName(old.withColumn("_stored", F.lit(True)))
+    # Grouping takes nulls as equal, and moves each row once. Nearly all rows differ, so they are dealt out first.
+    return both.repartition(*cols).groupBy(*cols, part).agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
 
 
 def stream_login_dedup(spark: SparkSession, landing: str, state: str, files: int = 1) -> DataFrame:
     """Append each distinct login event once to a clean login table.
 
     Events equal in every column (NULL equal to NULL) are one event. Each
-    micro-batch is de-duplicated and anti-joined against the stored events of
-    the same ingestion time, so the table never holds an event twice, even
+    micro-batch is grouped together with the stored events of the same
+    ingestion time, so the table never holds an event twice, even
     when a micro-batch is replayed. Equal events were ingested at the same
     moment; only files that overlap the micro-batch's span of time are read.
     """
