@@ -286,7 +286,7 @@ def stream_ticket_batches(spark: SparkSession, landing: str, state: str, namespa
     """Load ticket batches into ``fact_tickets`` as they arrive, in ascending batch order.
 
     ``expected`` tells how many rows each batch has (``batch_id``, ``rows``).
-    Arriving rows are staged by batch until theirs and all earlier ones are
+    Arriving rows are staged by micro-batch until their batch and all earlier ones are
     complete; then they go through the batch loader. Each micro-batch reads the
     row counts of what has arrived, and the rows of newly complete batches only.
     Incomplete batches wait for a later run.
@@ -294,23 +294,23 @@ def stream_ticket_batches(spark: SparkSession, landing: str, state: str, namespa
     ns = _namespace(spark, state, namespace)
     ns.create(FACT_TICKETS)
     ns.create_ledger()
-    staged, counts = os.path.join(state, "staged_tickets"), os.path.join(state, "ticket_counts")
+    staged, counts = os.path.join(state, "tickets_by_epoch"), os.path.join(state, "ticket_counts_by_epoch")
 
     def load_complete() -> None:
         arrived = stored(spark, counts, "batch_id int, n bigint, epoch int", "epoch").groupBy("batch_id").agg(F.sum("n").alias("n"))
         progress = expected.join(arrived, "batch_id", "left").select("batch_id", (F.coalesce("n", F.lit(0)) >= F.col("rows")).alias("full"))
         first_open = progress.where(~F.col("full")).agg(F.min("batch_id")).first()[0]
         complete = arrived if first_open is None else arrived.where(F.col("batch_id") < first_open)
-        rows = stored(spark, staged, TICKET_SCHEMA + ", epoch int", "batch_id", "epoch").drop("epoch")
+        rows = stored(spark, staged, TICKET_SCHEMA + ", epoch int", "epoch").drop("epoch")
         load_batches(ns, FACT_TICKETS, rows, parents, batches=complete)
 
     def sink(df: DataFrame, epoch: int) -> None:
-        write_epoch(df, staged, epoch, within="batch_id")
+        write_epoch(df, staged, epoch)
         write_epoch(df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")), counts, epoch)
         load_complete()
 
     run_until_caught_up(file_stream(spark, landing, TICKET_SCHEMA, files).writeStream.foreachBatch(sink),
-                        _ckpt(state, "ticket_batches"))
+                        _ckpt(state, "ticket_batches_by_epoch"))
     # Row counts may have arrived after the rows, and a load may have stopped before its append.
     load_complete()
     return ns.table(LEDGER).where(F.col("table_name") == "fact_tickets").drop("table_name")

@@ -124,6 +124,20 @@ def test_micro_batches_of_several_files(spark, odd_dir):
     assert rows(jobs.stream_login_dedup(spark, landing, os.path.join(base, "dedup"), files=2)) == rows(logins.distinct())
 
 
+def test_staged_tickets_lie_by_micro_batch(spark, small_dir):
+    from martlet.plans import operations
+
+    raw = read_table(spark, small_dir, "raw_tickets")
+    base = work_dir(spark, "stream-staged")
+    land(raw, os.path.join(base, "in"), 2)
+    parents = operations.ticket_parents(spark, small_dir, build_calendar(spark, "2025-12-31", 731))
+    expected = raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    found = jobs.stream_ticket_batches(spark, os.path.join(base, "in"), os.path.join(base, "s"), "stream_staged_t", parents, expected, files=2)
+    assert rows(found) == rows(operations.ticket_batch_report(spark, small_dir))
+    # One folder for the one micro-batch, however many ticket batches it brings.
+    assert len({os.path.dirname(f) for f in spark.read.parquet(os.path.join(base, "s", "tickets_by_epoch")).where("epoch = 0").inputFiles()}) == 1
+
+
 def test_lines_and_orders_meet_in_any_order(spark, small_dir):
     base = work_dir(spark, "stream-lines")
     orders, items = (read_table(spark, small_dir, t) for t in ("fact_order", "fact_order_item"))
